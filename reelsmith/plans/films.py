@@ -135,7 +135,12 @@ def first_per_film(recs: DataFrame) -> DataFrame:
 
 def deduplicated_film_records(raw: DataFrame) -> DataFrame:
     """Filtered, id-keyed, canonical and de-duplicated wiki records: ``(ord, rec, imdb_id)``."""
-    return first_per_film(with_film_id(canonical_records(film_records(wiki_records(raw)))))
+    return deduplicated_records(wiki_records(raw))
+
+
+def deduplicated_records(recs: DataFrame) -> DataFrame:
+    """As :func:`deduplicated_film_records`, from parsed ``(ord, rec)`` records."""
+    return first_per_film(with_film_id(canonical_records(film_records(recs))))
 
 
 def joined_text(v: Column) -> Column:
@@ -165,7 +170,12 @@ PARSED_TYPES = {"box_office": "double", "budget": "double", "release_date": "dat
 
 
 def clean_wiki(raw: DataFrame) -> DataFrame:
-    """Raw wiki records to a typed table with one row per film id.
+    """Raw ``(ord, record)`` wiki rows to the typed table; see :func:`clean_wiki_records`."""
+    return clean_wiki_records(wiki_records(raw))
+
+
+def clean_wiki_records(recs: DataFrame) -> DataFrame:
+    """Parsed wiki records ``(ord, rec)`` to a typed table with one row per film id.
 
     Filtered by key presence, canonicalised, de-duplicated keep-first, then
     every output field is read from its canonical key.  A key that is at
@@ -173,7 +183,7 @@ def clean_wiki(raw: DataFrame) -> DataFrame:
     the same type, so the schema never depends on the data; the decision
     costs one aggregate job whose one-row result reaches the driver.
     """
-    dedup = deduplicated_film_records(raw)
+    dedup = deduplicated_records(recs)
     rec = F.col("rec")
     sources = list(WIKI_TEXT_FIELDS.values()) + list(PARSED_SOURCE_KEYS.values()) + list(WIKI_LIST_FIELDS.values())
     kept = clean.kept_columns(dedup, sources, threshold=SPARSE_THRESHOLD)

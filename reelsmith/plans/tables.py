@@ -586,3 +586,27 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     sinks.table_append(df, target)
     sinks.table_append(df, target)
     return sinks.read_table(spark, target)
+
+
+def pattern_refinement_loop(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage of each draft of the money and running-time patterns, stage by stage."""
+    from reelsmith.plans import refine
+
+    return refine.refinement_report(_wiki(spark, folder))
+
+
+IN_PROCESS_DATABASE = "jdbc:derby:memory:reelsmith_{id};create=true"
+
+
+def movies_database_export(spark: SparkSession, folder: str, url: str | None = None, table: str = "MOVIES") -> DataFrame:
+    """Replace a database table with movies (lists as JSON text) and read it back.
+
+    ``url`` is a JDBC URL; by default an in-process embedded database, which
+    only this Spark process can see.
+    """
+    import uuid
+
+    from reelsmith.plans import etl
+
+    target = sinks.JdbcTarget(url or IN_PROCESS_DATABASE.format(id=uuid.uuid4().hex[:8]), table)
+    return etl.movies_to_database(spark, movies(spark, folder), target)
