@@ -209,20 +209,46 @@ def catalog_flag_rows(catalog: DataFrame) -> DataFrame:
     return clean.keep_flag_rows(catalog, "adult", "False")
 
 
+STRICT_FIELDS = ("budget", "id", "popularity", "release_date")
+
+
+def strict_conversions(fields=STRICT_FIELDS) -> dict[str, Column]:
+    """The strict conversions of the catalog's numeric and date text, each raising on malformed text."""
+    conv = {
+        "budget": C.strict_long(F.col("budget"), "budget", required=True),
+        "id": C.strict_long(F.col("id"), "id"),
+        "popularity": C.strict_double(F.col("popularity"), "popularity"),
+        "release_date": C.strict_date(F.col("release_date"), "release_date"),
+    }
+    return {f: conv[f] for f in fields}
+
+
+def kept_and_converted(catalog: DataFrame, fields=STRICT_FIELDS) -> DataFrame:
+    """Catalog rows whose adult text is exactly 'False', every strict field checked.
+
+    The check is a filter, so it runs on every kept row: a projection alone
+    would be evaluated lazily and skipped for rows that a later join or a
+    count never reads, letting malformed text through.  The conversions are
+    guarded by the adult flag, so dropped rows are never converted whatever
+    order the planner evaluates predicates in.
+    """
+    guard = F.col("adult").eqNullSafe(F.lit("False"))
+    ok = F.lit(True)
+    for name, conv in strict_conversions(fields).items():
+        present = conv.isNotNull()
+        ok = ok & (present if name == "budget" else (F.col(name).isNull() | present))
+    return catalog.filter(guard).filter(F.when(guard, ok).otherwise(F.lit(True)))
+
+
 def clean_catalog(catalog: DataFrame) -> DataFrame:
     """Keep non-adult rows and type the columns, failing on malformed numbers or dates.
 
-    The row filter runs before any conversion, and each strict conversion is
-    additionally guarded so it never sees a dropped row whatever order the
-    planner evaluates predicates in.
+    The row filter runs before any conversion (see :func:`kept_and_converted`).
     """
-    kept = catalog.filter(F.col("adult").eqNullSafe(F.lit("False")))
+    kept = kept_and_converted(catalog)
     guard = F.col("adult").eqNullSafe(F.lit("False"))
     typed = {
-        "budget": F.when(guard, C.strict_long(F.col("budget"), "budget", required=True)),
-        "id": F.when(guard, C.strict_long(F.col("id"), "id")),
-        "popularity": F.when(guard, C.strict_double(F.col("popularity"), "popularity")),
-        "release_date": F.when(guard, C.strict_date(F.col("release_date"), "release_date")),
+        **{name: F.when(guard, conv) for name, conv in strict_conversions().items()},
         "video": C.flag_to_boolean(F.col("video")),
         "runtime": C.number_or_null(F.col("runtime")),
         "revenue": C.number_or_null(F.col("revenue")),

@@ -233,12 +233,10 @@ def flag_to_boolean(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Budget, id and popularity of the kept catalog rows, failing on malformed text."""
-    kept = films.catalog_flag_rows(_catalog(spark, folder))
-    return kept.select(
-        C.strict_long(F.col("id"), "id").alias("id"),
-        C.strict_long(F.col("budget"), "budget", required=True).alias("budget"),
-        C.strict_double(F.col("popularity"), "popularity").alias("popularity"),
-    )
+    fields = ("id", "budget", "popularity")
+    kept = films.kept_and_converted(_catalog(spark, folder), fields)
+    conv = films.strict_conversions(fields)
+    return kept.select(*[conv[f].alias(f) for f in fields])
 
 
 def cast_or_default(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,8 +246,8 @@ def cast_or_default(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Release dates of the kept catalog rows, failing on malformed text."""
-    kept = films.catalog_flag_rows(_catalog(spark, folder))
-    return kept.select("id", C.strict_date(F.col("release_date"), "release_date").alias("release_date"))
+    kept = films.kept_and_converted(_catalog(spark, folder), ("release_date",))
+    return kept.select("id", films.strict_conversions(("release_date",))["release_date"].alias("release_date"))
 
 
 def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
