@@ -61,18 +61,19 @@ def prune_report(
     )
 
 
-def kept_columns(records: DataFrame, keys: Sequence[str], rec: str = "rec", threshold: float = 0.9) -> dict[str, bool]:
-    """For selected record keys, whether each is under ``threshold`` null; one aggregate job.
+def kept_columns(records: DataFrame, values: Mapping[str, Column], threshold: float = 0.9) -> dict[str, bool]:
+    """Whether each named value is under ``threshold`` null over ``records``; one aggregate job.
 
-    Returns a small dict (one flag per key) to the driver, never data rows.
+    A value counts as null when it is SQL null or a JSON null.  Returns a
+    small dict (one flag per name) to the driver, never data rows.
     """
-    m = F.col(rec)
+    names = list(values)
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, k in enumerate(keys):
-        aggs.append(F.count_if(~V.is_missing(m[k])).alias(f"_k{i}"))
+    for i, k in enumerate(names):
+        aggs.append(F.count_if(~V.is_missing(values[k])).alias(f"_k{i}"))
     row = records.agg(*aggs).first()
     rows = row["_rows"]
-    return {k: (rows - row[f"_k{i}"]) < threshold * rows for i, k in enumerate(keys)}
+    return {k: (rows - row[f"_k{i}"]) < threshold * rows for i, k in enumerate(names)}
 
 
 def null_filter(df: DataFrame, column: Column, keep_null: bool = True) -> DataFrame:

@@ -34,18 +34,36 @@ def key_presence_filter(
     none_of: Sequence[str] = (),
     rec: str = "rec",
 ) -> DataFrame:
-    """Keep records by key presence alone; a key holding JSON null counts as present."""
-    m = F.col(rec)
-    cond = F.lit(True)
-    if any_of:
-        anyc = F.lit(False)
-        for k in any_of:
-            anyc = anyc | _has(m, k)
-        cond = cond & anyc
-    for k in all_of:
-        cond = cond & _has(m, k)
-    for k in none_of:
-        cond = cond & ~_has(m, k)
+    """Keep records by key presence alone; a key holding JSON null counts as present.
+
+    All tests are folded into one pass over the record's key list, which
+    yields a bit mask (bit 0: any of ``any_of``; then one bit per ``all_of``
+    and ``none_of`` key).  The record is therefore referenced once, so a
+    filter that the planner pushes below the parsing step parses each
+    record once rather than once per test.
+    """
+    bits: dict[str, int] = {}
+    for k in any_of:
+        bits[k] = bits.get(k, 0) | 1
+    required = 1 if any_of else 0
+    for i, k in enumerate(all_of, start=1):
+        bits[k] = bits.get(k, 0) | (1 << i)
+        required |= 1 << i
+    forbidden = 0
+    for j, k in enumerate(none_of, start=1 + len(all_of)):
+        bits[k] = bits.get(k, 0) | (1 << j)
+        forbidden |= 1 << j
+    if not bits:
+        return records
+
+    def bit(k: Column) -> Column:
+        out = None
+        for key, b in bits.items():
+            out = F.when(k == F.lit(key), F.lit(b)) if out is None else out.when(k == F.lit(key), F.lit(b))
+        return out.otherwise(F.lit(0))
+
+    mask = F.aggregate(F.map_keys(F.col(rec)), F.lit(0), lambda acc, k: acc.bitwiseOR(bit(k)))
+    cond = (mask.bitwiseAND(F.lit(required | forbidden))) == F.lit(required)
     return records.filter(cond)
 
 

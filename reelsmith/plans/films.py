@@ -139,8 +139,17 @@ def deduplicated_film_records(raw: DataFrame) -> DataFrame:
 
 
 def deduplicated_records(recs: DataFrame) -> DataFrame:
-    """As :func:`deduplicated_film_records`, from parsed ``(ord, rec)`` records."""
-    return first_per_film(with_film_id(canonical_records(film_records(recs))))
+    """As :func:`deduplicated_film_records`, from parsed ``(ord, rec)`` records.
+
+    The records keep their raw keys; read canonical fields with
+    :func:`canonical_value`, which resolves synonyms without rebuilding maps.
+    """
+    return first_per_film(with_film_id(film_records(recs)))
+
+
+def canonical_value(rec: Column, key: str) -> Column:
+    """The value a canonical record holds for ``key``: the winning synonym, or the key itself."""
+    return records.resolve_synonyms(rec, SYNONYMS[key]) if key in SYNONYMS else rec[key]
 
 
 def joined_text(v: Column) -> Column:
@@ -158,8 +167,8 @@ def money_fields(rec: Column) -> dict[str, tuple[Column, Column]]:
 def parsed_fields(rec: Column) -> dict[str, tuple[Column, Column]]:
     """(value, status) of the four parsed fields of a canonical record."""
     fields = money_fields(rec)
-    fields["release_date"] = T.parse_release_date(joined_text(rec["Release date"]))
-    fields["running_time"] = T.parse_running_time(joined_text(rec["Running time"]))
+    fields["release_date"] = T.parse_release_date(joined_text(canonical_value(rec, "Release date")))
+    fields["running_time"] = T.parse_running_time(joined_text(canonical_value(rec, "Running time")))
     return fields
 
 
@@ -186,7 +195,7 @@ def clean_wiki_records(recs: DataFrame) -> DataFrame:
     dedup = deduplicated_records(recs)
     rec = F.col("rec")
     sources = list(WIKI_TEXT_FIELDS.values()) + list(PARSED_SOURCE_KEYS.values()) + list(WIKI_LIST_FIELDS.values())
-    kept = clean.kept_columns(dedup, sources, threshold=SPARSE_THRESHOLD)
+    kept = clean.kept_columns(dedup, {k: canonical_value(rec, k) for k in sources}, threshold=SPARSE_THRESHOLD)
     parsed = parsed_fields(rec)
 
     def gate(key: str, value: Column, dtype: str) -> Column:
@@ -198,7 +207,7 @@ def clean_wiki_records(recs: DataFrame) -> DataFrame:
     for out, key in PARSED_SOURCE_KEYS.items():
         cols[out] = gate(key, parsed[out][0], PARSED_TYPES[out])
     for out, key in WIKI_LIST_FIELDS.items():
-        cols[out] = gate(key, V.as_string_list(rec[key]), "array<string>")
+        cols[out] = gate(key, V.as_string_list(canonical_value(rec, key)), "array<string>")
     return dedup.select(*[cols[c].alias(c) for c in CLEAN_WIKI_COLUMNS])
 
 

@@ -46,7 +46,7 @@ def field_texts(raw_wiki: DataFrame) -> DataFrame:
     m = F.col("rec")
     box = TX.collapse_money_ranges(V.join_text_list(m["Box office"]))
     budget = TX.strip_citations(TX.collapse_money_ranges(V.join_text_list(m["Budget"])))
-    run = films.joined_text(m["Running time"])
+    run = films.joined_text(films.canonical_value(m, "Running time"))
     entries = F.array(
         F.struct(F.lit("box_office").alias("field"), box.alias("text")),
         F.struct(F.lit("budget").alias("field"), budget.alias("text")),

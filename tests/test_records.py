@@ -76,7 +76,7 @@ def test_sparse_threshold_is_strict(spark):
     for o in objs[:9]:
         del o["b"]
     df = recs(spark, objs)
-    kept = clean.kept_columns(df, ["a", "b"], threshold=0.9)
+    kept = clean.kept_columns(df, {k: F.col("rec")[k] for k in ("a", "b")}, threshold=0.9)
     assert kept == {"a": True, "b": False}
 
 
