@@ -114,13 +114,22 @@ def pivot_counts(
 
     Cell: rows with that value and a non-null ``counted``; null where the
     index has no row with that value (0 where it has rows but all ``counted``
-    are null).  Planned as a single conditional aggregation, so the counts
-    and the pivot share one shuffle.  Pass ``values`` to skip discovery.
+    are null).
+
+    With ``values`` given, this is a single conditional aggregation over the
+    rows.  Without, the rows are first counted per (index, value) in one
+    pass; that small result is checkpointed (written below
+    ``spark.checkpoint.dir``, cutting the lineage), the values are read from
+    it and the pivot is built from it, so the large input is scanned once.
     """
-    if values is None:
-        values = pivot_values(df, pivot)
     name = name or default_pivot_name(f"{pivot}_")
-    p, c = F.col(pivot), F.col(counted)
+    p = F.col(pivot)
+    if values is None:
+        counts = group_count(df, [index, pivot], counted, "_n").checkpoint()
+        values = pivot_values(counts, pivot)
+        aggs = [F.sum(F.when(p == F.lit(v), F.col("_n"))).cast("bigint").alias(name(v)) for v in values]
+        return counts.groupBy(index).agg(*aggs)
+    c = F.col(counted)
     base = df.filter(F.col(index).isNotNull() & p.isNotNull())
     aggs = [
         F.sum(F.when(p == F.lit(v), F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0)))).cast("bigint").alias(name(v))
