@@ -241,3 +241,23 @@ WITH p AS (SELECT row_number() OVER (ORDER BY ord) - 1 AS position, ord, record,
 SELECT position::BIGINT AS position, ord, record FROM p
 WHERE position < 5 OR position >= n - 5 OR position BETWEEN 3600 AND 3604
 """
+
+USERS_WITH_REPEATED_FILMS = """
+SELECT userId, sum(n)::BIGINT AS ratings, count(*)::BIGINT AS films,
+    count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_films, sum(n - 1)::BIGINT AS extra_ratings
+FROM (
+    SELECT userId, movieId, count(*) AS n FROM film_ratings
+    WHERE userId IS NOT NULL AND movieId IS NOT NULL GROUP BY userId, movieId
+) p
+GROUP BY userId
+HAVING count(*) FILTER (WHERE n > 1) > 0
+"""
+
+RATINGS_PER_FILM_SUMMARY = """
+SELECT movieId, count(*)::BIGINT AS ratings, avg(rating) AS mean_rating,
+    TIMESTAMP '1970-01-01 00:00:00' + to_seconds(min("timestamp")) AS first_rated,
+    TIMESTAMP '1970-01-01 00:00:00' + to_seconds(max("timestamp")) AS last_rated
+FROM film_ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL
+GROUP BY movieId
+"""

@@ -608,3 +608,33 @@ def movies_database_export(spark: SparkSession, folder: str, url: str | None = N
 
     target = sinks.JdbcTarget(url or IN_PROCESS_DATABASE.format(id=uuid.uuid4().hex[:8]), table)
     return etl.movies_to_database(spark, movies(spark, folder), target)
+
+
+def repeat_rating_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who rated some film more than once, as an automated account does.
+
+    Per user with at least one repeat: ``ratings`` (rows), ``films`` (distinct
+    films), ``repeated_films`` (films rated more than once) and
+    ``extra_ratings`` (rows beyond the first per film).  Two partially
+    aggregated group-bys: per (user, film), then per user.
+    """
+    r = _ratings(spark, folder).filter(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
+    per_pair = r.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
+    per_user = per_pair.groupBy("userId").agg(
+        F.sum("n").cast("bigint").alias("ratings"),
+        F.count(F.lit(1)).alias("films"),
+        F.count_if(F.col("n") > 1).cast("bigint").alias("repeated_films"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("extra_ratings"),
+    )
+    return per_user.filter(F.col("repeated_films") > 0)
+
+
+def film_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rated film: number of ratings, mean rating and the first and last rating times."""
+    r = _ratings(spark, folder).filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
+    return r.groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.avg("rating").alias("mean_rating"),
+        C.epoch_to_timestamp(F.min("timestamp")).alias("first_rated"),
+        C.epoch_to_timestamp(F.max("timestamp")).alias("last_rated"),
+    )
