@@ -63,32 +63,30 @@ def parse_money(text: Column, strip_cites: bool = False) -> tuple[Column, Column
     ("$12,345,678"), the scaled form winning at the same position.  A scaled
     amount is multiplied by 10**6 or 10**9 exactly; a grouped one loses '$',
     commas and white space, and a single dot stays a decimal point.
+
+    The text is scanned once; the short match is then classified (only a
+    scaled amount holds letters) and its number read from it.
     """
     cleaned = collapse_money_ranges(text)
     if strip_cites:
         cleaned = strip_citations(cleaned)
-    both = P.py(f"({P.MONEY_SCALED})|({P.MONEY_GROUPED})", ignore_case=True)
-    scaled = F.regexp_extract(cleaned, both, 1)
-    grouped = F.regexp_extract(cleaned, both, 2)
-    number = F.regexp_extract(scaled, P.py(r"\d+\.?\d*"), 0)
-    places = F.when(F.lower(scaled).contains("b"), F.lit(9)).otherwise(F.lit(6))
+    found = F.regexp_substr(cleaned, F.lit(P.py(f"{P.MONEY_SCALED}|{P.MONEY_GROUPED}", ignore_case=True)))
+    scaled = found.rlike("[A-Za-z]")
+    number = F.regexp_extract(found, P.py(r"\d+\.?\d*"), 0)
+    places = F.when(F.lower(found).contains("b"), F.lit(9)).otherwise(F.lit(6))
     scaled_value = _shift_decimal(number, places)
-    grouped_value = F.regexp_replace(grouped, P.py(r"[$,\s]"), "").try_cast("double")
-    value = F.when(scaled != "", scaled_value).when(grouped != "", grouped_value)
-    matched = (scaled != "") | (grouped != "")
-    return value, _status(text, matched, value)
-
-
-_DATE_FORMS = P.py(
-    "|".join(
-        [
-            r"(" + P.MONTH + r")\s([123]\d),\s(\d{4})",
-            r"(\d{4}).([01]\d).([123]\d)",
-            r"(" + P.MONTH + r")\s(\d{4})",
-            r"(\d{4})",
-        ]
-    )
-)
+    grouped_value = F.regexp_replace(found, P.py(r"[$,\s]"), "").try_cast("double")
+    value = F.when(found.isNull(), F.lit(None).cast("double")).when(scaled, scaled_value).otherwise(grouped_value)
+    return value, _status(text, found.isNotNull(), value)
+
+
+_DATE_PARTS = [
+    r"(" + P.MONTH + r")\s([123]\d),\s(\d{4})",
+    r"(\d{4}).([01]\d).([123]\d)",
+    r"(" + P.MONTH + r")\s(\d{4})",
+    r"(\d{4})",
+]
+_DATE_FORMS = P.py("|".join(_DATE_PARTS))
 
 
 def parse_release_date(text: Column) -> tuple[Column, Column]:
@@ -98,24 +96,34 @@ def parse_release_date(text: Column) -> tuple[Column, Column]:
     day), "1990-07-11" with any separators (that day), "July 1990" (first of
     the month) and "1990" (January 1).  Month names are case-sensitive.  A
     match naming no real date, such as February 30, gives null and 'invalid'.
+
+    The text is scanned once for the leftmost match; the short match is then
+    assigned to the first form it fully matches (the one the scan chose) and
+    its parts are read from it.
     """
-    g = [F.regexp_extract(text, _DATE_FORMS, i) for i in range(1, 10)]
+    found = F.regexp_substr(text, F.lit(_DATE_FORMS))
+    forms = [P.py("^(?:" + part + ")$") for part in _DATE_PARTS]
     months = F.array(*[F.lit(m) for m in P.MONTH_NAMES])
 
+    def part(form: int, group: int) -> Column:
+        return F.regexp_extract(found, forms[form], group)
+
     def month_no(name: Column) -> Column:
         return F.array_position(months, name).cast("string")
 
-    year = F.when(g[0] != "", g[2]).when(g[3] != "", g[3]).when(g[6] != "", g[7]).when(g[8] != "", g[8])
+    is_form = [found.rlike(f) for f in forms]
+    year = (
+        F.when(is_form[0], part(0, 3)).when(is_form[1], part(1, 1))
+        .when(is_form[2], part(2, 2)).when(is_form[3], part(3, 1))
+    )
     month = (
-        F.when(g[0] != "", month_no(g[0]))
-        .when(g[3] != "", g[4])
-        .when(g[6] != "", month_no(g[6]))
-        .when(g[8] != "", F.lit("1"))
+        F.when(is_form[0], month_no(part(0, 1))).when(is_form[1], part(1, 2))
+        .when(is_form[2], month_no(part(2, 1))).when(is_form[3], F.lit("1"))
     )
-    day = F.when(g[0] != "", g[1]).when(g[3] != "", g[5]).when(year.isNotNull(), F.lit("1"))
+    day = F.when(is_form[0], part(0, 2)).when(is_form[1], part(1, 3)).when(year.isNotNull(), F.lit("1"))
     iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     value = F.when(year.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
-    return value, _status(text, year.isNotNull(), value)
+    return value, _status(text, found.isNotNull(), value)
 
 
 _DURATION_FORMS = P.py(P.DURATION_HOURS + "|" + P.DURATION_MINUTES)
@@ -126,22 +134,23 @@ def parse_running_time(text: Column) -> tuple[Column, Column]:
 
     The leftmost match of "<h> hours <m>" (hours times 60 plus the optional
     minutes) or, at the same position, "<m> m".  Text that matches neither
-    gives 0 and 'unmatched'; null stays null with 'missing'.
+    gives 0 and 'unmatched'; null stays null with 'missing'.  The text is
+    scanned once; only the hour form contains an 'h'.
     """
-    hours = F.regexp_extract(text, _DURATION_FORMS, 1)
-    mins_after_hours = F.regexp_extract(text, _DURATION_FORMS, 2)
-    minutes = F.regexp_extract(text, _DURATION_FORMS, 3)
+    found = F.regexp_substr(text, F.lit(_DURATION_FORMS))
+    lead = F.regexp_extract(found, P.py(r"^(\d+)"), 1)
+    trail = F.regexp_extract(found, P.py(r"(\d*)$"), 1)
 
     def num(c: Column) -> Column:
         return F.coalesce(c.try_cast("double"), F.lit(0.0))
 
     value = (
         F.when(text.isNull(), F.lit(None).cast("double"))
-        .when(hours != "", num(hours) * 60 + num(mins_after_hours))
-        .otherwise(num(minutes))
+        .when(found.isNull(), F.lit(0.0))
+        .when(found.contains("h"), num(lead) * 60 + num(trail))
+        .otherwise(num(lead))
     )
-    matched = (hours != "") | (minutes != "")
-    status = F.when(text.isNull(), F.lit(MISSING)).when(~matched, F.lit(UNMATCHED)).otherwise(F.lit(OK))
+    status = F.when(text.isNull(), F.lit(MISSING)).when(found.isNull(), F.lit(UNMATCHED)).otherwise(F.lit(OK))
     return value, status
 
 

@@ -190,9 +190,12 @@ def clean_wiki_records(recs: DataFrame) -> DataFrame:
     every output field is read from its canonical key.  A key that is at
     least 90% null over the de-duplicated rows yields an all-null column of
     the same type, so the schema never depends on the data; the decision
-    costs one aggregate job whose one-row result reaches the driver.
+    costs one aggregate job whose one-row result reaches the driver.  The
+    de-duplicated records are checkpointed (below ``spark.checkpoint.dir``)
+    so that the decision and the result read them once, without re-parsing
+    or re-shuffling the raw records.
     """
-    dedup = deduplicated_records(recs)
+    dedup = deduplicated_records(recs).checkpoint()
     rec = F.col("rec")
     sources = list(WIKI_TEXT_FIELDS.values()) + list(PARSED_SOURCE_KEYS.values()) + list(WIKI_LIST_FIELDS.values())
     kept = clean.kept_columns(dedup, {k: canonical_value(rec, k) for k in sources}, threshold=SPARSE_THRESHOLD)
@@ -312,7 +315,14 @@ def movies_from_clean(wiki: DataFrame, catalog: DataFrame, keep: tuple[str, ...]
     ``keep`` adds joined-table columns (such as the wiki ``ord``) after the 31.
     """
     filled = with_fallbacks(reconciled(wiki, catalog))
-    return filled.select(*[F.col(src).alias(out) for out, src in MOVIES_COLUMNS], *keep)
+    return shaped(filled, keep)
+
+
+def shaped(filled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The joined, filled table reduced to the 31 movies columns, ordered and renamed."""
+    columns = [src for _, src in MOVIES_COLUMNS] + list(keep)
+    renames = {src: out for out, src in MOVIES_COLUMNS}
+    return clean.project_rename(filled, columns, renames)
 
 
 def movies(raw_wiki: DataFrame, raw_catalog: DataFrame) -> DataFrame:

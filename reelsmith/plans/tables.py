@@ -638,3 +638,13 @@ def film_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
         C.epoch_to_timestamp(F.min("timestamp")).alias("first_rated"),
         C.epoch_to_timestamp(F.max("timestamp")).alias("last_rated"),
     )
+
+
+def project_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """The last step of movies on its own: the reconciled, filled table shaped to 31 named columns.
+
+    Drops the redundant wiki columns (title, date, language, production
+    companies), orders the rest and renames fifteen of them.
+    """
+    filled = films.with_fallbacks(films.reconciled(*_clean(spark, folder)))
+    return films.shaped(filled)
