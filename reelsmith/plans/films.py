@@ -157,25 +157,46 @@ def joined_text(v: Column) -> Column:
     return F.array_join(V.as_string_list(v), " ")
 
 
-def money_fields(rec: Column) -> dict[str, tuple[Column, Column]]:
-    return {
-        "box_office": T.parse_money(V.join_text_list(rec["Box office"])),
-        "budget": T.parse_money(V.join_text_list(rec["Budget"]), strip_cites=True),
-    }
-
-
-def parsed_fields(rec: Column) -> dict[str, tuple[Column, Column]]:
-    """(value, status) of the four parsed fields of a canonical record."""
-    fields = money_fields(rec)
-    fields["release_date"] = T.parse_release_date(joined_text(canonical_value(rec, "Release date")))
-    fields["running_time"] = T.parse_running_time(joined_text(canonical_value(rec, "Running time")))
-    return fields
-
-
 PARSED_SOURCE_KEYS = {
     "box_office": "Box office", "budget": "Budget", "release_date": "Release date", "running_time": "Running time",
 }
 PARSED_TYPES = {"box_office": "double", "budget": "double", "release_date": "date", "running_time": "double"}
+SOURCE_KEYS = list(dict.fromkeys(
+    list(WIKI_TEXT_FIELDS.values()) + list(PARSED_SOURCE_KEYS.values()) + list(WIKI_LIST_FIELDS.values())
+))
+
+
+def source_column(key: str) -> str:
+    """Column name holding a canonical key's raw value in :func:`canonical_fields`."""
+    return "src_" + "".join(ch if ch.isalnum() else "_" for ch in key)
+
+
+def canonical_fields(dedup: DataFrame) -> DataFrame:
+    """``ord``, ``imdb_id`` and the raw (variant) value of every canonical key the output needs.
+
+    Each value is resolved once here; later steps read the column instead of
+    repeating the synonym lookup.
+    """
+    rec = F.col("rec")
+    return dedup.select("ord", "imdb_id", *[canonical_value(rec, k).alias(source_column(k)) for k in SOURCE_KEYS])
+
+
+def src(key: str) -> Column:
+    return F.col(source_column(key))
+
+
+def with_parsed_fields(fields: DataFrame, statuses: bool = True) -> DataFrame:
+    """Add the four parsed fields (and their ``<name>_status``) to :func:`canonical_fields` output."""
+    def st(name):
+        return f"{name}_status" if statuses else None
+
+    return T.run_steps(
+        fields,
+        T.money_steps(V.join_text_list(src("Box office")), "box_office", st("box_office")),
+        T.money_steps(V.join_text_list(src("Budget")), "budget", st("budget"), strip_cites=True),
+        T.release_date_steps(joined_text(src("Release date")), "release_date", st("release_date")),
+        T.running_time_steps(joined_text(src("Running time")), "running_time", st("running_time")),
+    )
 
 
 def clean_wiki(raw: DataFrame) -> DataFrame:
@@ -186,32 +207,30 @@ def clean_wiki(raw: DataFrame) -> DataFrame:
 def clean_wiki_records(recs: DataFrame) -> DataFrame:
     """Parsed wiki records ``(ord, rec)`` to a typed table with one row per film id.
 
-    Filtered by key presence, canonicalised, de-duplicated keep-first, then
-    every output field is read from its canonical key.  A key that is at
-    least 90% null over the de-duplicated rows yields an all-null column of
-    the same type, so the schema never depends on the data; the decision
-    costs one aggregate job whose one-row result reaches the driver.  The
-    de-duplicated records are checkpointed (below ``spark.checkpoint.dir``)
-    so that the decision and the result read them once, without re-parsing
-    or re-shuffling the raw records.
+    Filtered by key presence, de-duplicated keep-first, then every output
+    field is read from its canonical key.  A key that is at least 90% null
+    over the de-duplicated rows yields an all-null column of the same type,
+    so the schema never depends on the data; the decision costs one
+    aggregate job whose one-row result reaches the driver.  The canonical
+    fields are checkpointed (below ``spark.checkpoint.dir``), so the decision
+    and the result read them once, without re-parsing or re-shuffling the
+    raw records.
     """
-    dedup = deduplicated_records(recs).checkpoint()
-    rec = F.col("rec")
-    sources = list(WIKI_TEXT_FIELDS.values()) + list(PARSED_SOURCE_KEYS.values()) + list(WIKI_LIST_FIELDS.values())
-    kept = clean.kept_columns(dedup, {k: canonical_value(rec, k) for k in sources}, threshold=SPARSE_THRESHOLD)
-    parsed = parsed_fields(rec)
+    fields = canonical_fields(deduplicated_records(recs)).checkpoint()
+    kept = clean.kept_columns(fields, {k: src(k) for k in SOURCE_KEYS}, threshold=SPARSE_THRESHOLD)
+    parsed = with_parsed_fields(fields, statuses=False)
 
     def gate(key: str, value: Column, dtype: str) -> Column:
         return value if kept[key] else F.lit(None).cast(dtype)
 
     cols = {"ord": F.col("ord"), "imdb_id": F.col("imdb_id")}
     for out, key in WIKI_TEXT_FIELDS.items():
-        cols[out] = gate(key, V.as_string(rec[key]), "string")
+        cols[out] = gate(key, V.as_string(src(key)), "string")
     for out, key in PARSED_SOURCE_KEYS.items():
-        cols[out] = gate(key, parsed[out][0], PARSED_TYPES[out])
+        cols[out] = gate(key, F.col(out), PARSED_TYPES[out])
     for out, key in WIKI_LIST_FIELDS.items():
-        cols[out] = gate(key, V.as_string_list(canonical_value(rec, key)), "array<string>")
-    return dedup.select(*[cols[c].alias(c) for c in CLEAN_WIKI_COLUMNS])
+        cols[out] = gate(key, V.as_string_list(src(key)), "array<string>")
+    return parsed.select(*[cols[c].alias(c) for c in CLEAN_WIKI_COLUMNS])
 
 
 # ---------------------------------------------------------------- catalog

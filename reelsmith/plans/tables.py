@@ -157,27 +157,28 @@ def strip_citations(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_money(spark: SparkSession, folder: str) -> DataFrame:
     """Box office and budget in dollars, each with a parse status."""
+    recs = _recs(spark, folder)
     m = F.col("rec")
-    fields = films.money_fields(m)
-    return _recs(spark, folder).select(
-        "ord",
-        fields["box_office"][0].alias("box_office"), fields["box_office"][1].alias("box_office_status"),
-        fields["budget"][0].alias("budget"), fields["budget"][1].alias("budget_status"),
+    df = TX.run_steps(
+        recs,
+        TX.money_steps(V.join_text_list(m["Box office"]), "box_office", "box_office_status"),
+        TX.money_steps(V.join_text_list(m["Budget"]), "budget", "budget_status", strip_cites=True),
     )
+    return df.select("ord", "box_office", "box_office_status", "budget", "budget_status")
 
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Release date from the canonical release-date text, with a parse status."""
-    m = F.col("rec")
-    value, status = TX.parse_release_date(films.joined_text(records.resolve_synonyms(m, films.SYNONYMS["Release date"])))
-    return _recs(spark, folder).select("ord", value.alias("release_date"), status.alias("release_date_status"))
+    text = films.joined_text(films.canonical_value(F.col("rec"), "Release date"))
+    df = TX.with_release_date(_recs(spark, folder), text, "release_date", "release_date_status")
+    return df.select("ord", "release_date", "release_date_status")
 
 
 def normalize_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Running time in minutes from the canonical running-time text, with a parse status."""
-    m = F.col("rec")
-    value, status = TX.parse_running_time(films.joined_text(records.resolve_synonyms(m, films.SYNONYMS["Running time"])))
-    return _recs(spark, folder).select("ord", value.alias("running_time"), status.alias("running_time_status"))
+    text = films.joined_text(films.canonical_value(F.col("rec"), "Running time"))
+    df = TX.with_running_time(_recs(spark, folder), text, "running_time", "running_time_status")
+    return df.select("ord", "running_time", "running_time_status")
 
 
 def pattern_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,10 +207,12 @@ def clean_wiki(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Parse outcomes of the four free-text fields over the de-duplicated film records."""
-    dedup = films.deduplicated_film_records(_wiki(spark, folder))
-    parsed = films.parsed_fields(F.col("rec"))
-    entries = F.array(*[F.struct(F.lit(k).alias("field"), st.alias("status")) for k, (_, st) in parsed.items()])
-    return dedup.select(F.explode(entries).alias("e")).groupBy("e.field", "e.status").agg(
+    fields = films.canonical_fields(films.deduplicated_film_records(_wiki(spark, folder)))
+    parsed = films.with_parsed_fields(fields)
+    entries = F.array(*[
+        F.struct(F.lit(k).alias("field"), F.col(f"{k}_status").alias("status")) for k in films.PARSED_SOURCE_KEYS
+    ])
+    return parsed.select(F.explode(entries).alias("e")).groupBy("e.field", "e.status").agg(
         F.count(F.lit(1)).alias("records")
     )
 
