@@ -8,10 +8,16 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
+    # Adaptive execution: coalesce small shuffle partitions, split skewed join partitions,
+    # and pick broadcast joins from measured sizes rather than estimates.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.ansi.enabled": "true",
+    # Aim for shuffle partitions and file splits of a few hundred MB, which fit executor
+    # memory with room for the rating aggregates' hash maps and keep task counts sane at scale.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
