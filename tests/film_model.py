@@ -12,7 +12,7 @@ import datetime as dt
 import json
 import re
 from collections import Counter, defaultdict
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
