@@ -114,3 +114,15 @@ def test_strict_check_survives_column_pruning(spark):
     assert films.kept_and_converted(cat.filter("id != '2'")).count() == 1
     with pytest.raises(Exception, match="malformed budget"):
         films.clean_catalog(cat).count()
+
+
+def test_whole_job_from_json_lines(spark, scratch):
+    root = scratch("e2e-lines")
+    wiki, catalog, ratings = write_inputs(root)
+    lines = os.path.join(root, "wiki-lines")
+    os.makedirs(lines)
+    with open(os.path.join(lines, "part.jsonl"), "w", encoding="utf-8") as f:
+        f.write("\n".join(json.dumps(r) for r in WIKI) + "\n")
+    targets = {name: scratch(name) for name in etl.TABLES}
+    got = {r.table_name: r.rows for r in etl.etl_run(spark, lines, catalog, ratings, targets, wiki_format="lines").collect()}
+    assert got == {"movies": 2, "movies_with_ratings": 2, "ratings": 4}
