@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+# Decimal or scientific-notation text; words such as NaN or Infinity are not numbers here.
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -35,9 +37,11 @@ def strict_long(text: Column, name: str, required: bool = False) -> Column:
 
 
 def strict_double(text: Column, name: str) -> Column:
-    """Decimal or scientific-notation text as double, failing on malformed text; null stays null."""
-    return F.when(text.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(text.try_cast("double"), _fail(name, text).cast("double"))
+    """Decimal or scientific-notation text as double, failing on anything else; null stays null."""
+    return (
+        F.when(text.isNull(), F.lit(None).cast("double"))
+        .when(text.rlike(_DECIMAL_TEXT), text.cast("double"))
+        .otherwise(_fail(name, text).cast("double"))
     )
 
 
@@ -49,20 +53,20 @@ def strict_date(text: Column, name: str, fmt: str = "yyyy-MM-dd") -> Column:
 
 
 def number_or_default(text: Column, default: float = 0.0) -> Column:
-    """Text as double; null, empty or malformed text gives ``default``."""
-    return F.coalesce(text.try_cast("double"), F.lit(default))
+    """Decimal or scientific-notation text as double; null, empty or other text gives ``default``."""
+    return F.coalesce(number_or_null(text), F.lit(default))
 
 
 def number_or_null(text: Column, to: str = "double") -> Column:
-    """Text as a number of type ``to``; malformed text gives null.
+    """Decimal or scientific-notation text as a number of type ``to``; other text gives null.
 
     For integral types, numeric text with a fraction ("14075.0") is truncated
     after a double conversion.
     """
-    as_double = text.try_cast("double")
+    valid = text.rlike(_DECIMAL_TEXT)
     if to == "double":
-        return as_double
-    return F.coalesce(text.try_cast(to), as_double.try_cast(to))
+        return F.when(valid, text.try_cast("double"))
+    return F.when(valid, F.coalesce(text.try_cast(to), text.try_cast("double").try_cast(to)))
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:

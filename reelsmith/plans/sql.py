@@ -106,7 +106,10 @@ SELECT id, video, coalesce(video = 'True', false) AS video_flag FROM film_catalo
 """
 
 RUNTIME_MINUTES_OR_ZERO = """
-SELECT id, runtime, coalesce(TRY_CAST(trim(runtime) AS DOUBLE), 0.0) AS runtime_minutes FROM film_catalog
+SELECT id, runtime,
+    CASE WHEN regexp_full_match(runtime, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+         THEN TRY_CAST(trim(runtime) AS DOUBLE) ELSE 0.0 END AS runtime_minutes
+FROM film_catalog
 """
 
 NON_ADULT_CATALOG_ROWS = """

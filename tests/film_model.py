@@ -213,8 +213,11 @@ def clean_wiki(folder, recs=None):
 
 # ------------------------------------------------------------------ catalog
 
+DECIMAL_TEXT = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
+
+
 def number(text):
-    if text is None:
+    if text is None or not DECIMAL_TEXT.fullmatch(text):
         return None
     try:
         return float(text.strip())
@@ -230,6 +233,8 @@ def clean_catalog(folder):
         row = {k: v for k, v in r.items() if k != "adult"}
         row["budget"] = int(r["budget"])
         row["id"] = int(r["id"]) if r["id"] is not None else None
+        if r["popularity"] is not None and not DECIMAL_TEXT.fullmatch(r["popularity"]):
+            raise ValueError(f"malformed popularity: {r['popularity']}")
         row["popularity"] = float(r["popularity"]) if r["popularity"] is not None else None
         row["release_date"] = dt.date.fromisoformat(r["release_date"]) if r["release_date"] is not None else None
         row["video"] = r["video"] == "True"

@@ -126,3 +126,17 @@ def test_whole_job_from_json_lines(spark, scratch):
     targets = {name: scratch(name) for name in etl.TABLES}
     got = {r.table_name: r.rows for r in etl.etl_run(spark, lines, catalog, ratings, targets, wiki_format="lines").collect()}
     assert got == {"movies": 2, "movies_with_ratings": 2, "ratings": 4}
+
+
+def test_number_words_are_not_numbers(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from reelsmith.functions import casts as C
+
+    texts = [" 12.5 ", "1e3", "-.5", "NaN", "Infinity", "12abc", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(C.number_or_default(F.col("t"))).collect()]
+    assert got == [12.5, 1000.0, -0.5, 0.0, 0.0, 0.0, 0.0, 0.0]
+    with pytest.raises(Exception, match="malformed popularity"):
+        df.filter(F.col("t") == "NaN").select(C.strict_double(F.col("t"), "popularity")).collect()
