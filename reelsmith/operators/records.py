@@ -17,6 +17,9 @@ from reelsmith.functions import variants as V
 
 RECORD_TYPE = "map<string,variant>"
 
+# Widening fails rather than truncating beyond this many distinct keys.
+MAX_WIDE_COLUMNS = 10_000
+
 
 def parse_records(df: DataFrame, text_col: str = "record", ord_col: str = "ord", out: str = "rec") -> DataFrame:
     """Parse one JSON object per row into ``rec: map<string, variant>``, keeping other columns."""
@@ -127,12 +130,16 @@ def records_to_table(records: DataFrame, keys: Sequence[str] | None = None, rec:
     """Widen records to one variant column per key; an absent key or JSON null gives null.
 
     Without ``keys`` the key set is discovered with one distributed
-    ``distinct`` (only key names reach the driver).  Spark resolves column
+    ``distinct`` (only key names reach the driver, at most
+    :data:`MAX_WIDE_COLUMNS` of them).  Spark resolves column
     names case-insensitively, so keys equal up to case get a numbered suffix
     (``Release Date``, ``Release date#2``) instead of colliding.
     """
     if keys is None:
-        keys = [r[0] for r in records.select(F.explode(F.map_keys(rec))).distinct().collect()]
+        found = records.select(F.explode(F.map_keys(rec))).distinct().limit(MAX_WIDE_COLUMNS + 1).collect()
+        if len(found) > MAX_WIDE_COLUMNS:
+            raise ValueError(f"records hold more than {MAX_WIDE_COLUMNS} distinct keys; pass the keys to keep")
+        keys = [r[0] for r in found]
     keys = sorted(keys)
     seen: dict[str, int] = {}
     cols = [F.col(c) for c in keep]
