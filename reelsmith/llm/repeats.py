@@ -155,7 +155,8 @@ def remove_repeats(docs: DataFrame, depth: int = 20) -> DataFrame:
     neither lose words nor take part in the comparison.  Null and empty texts
     come out empty; an empty table gives an empty result.
     """
-    spans = repeated_spans(docs, depth).withColumnRenamed("doc_id", "span_id")
+    # The spans grow with the corpus: never broadcast them, and don't sort texts to join them.
+    spans = repeated_spans(docs, depth).withColumnRenamed("doc_id", "span_id").hint("shuffle_hash")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
