@@ -58,6 +58,14 @@ def _shift_decimal(number: Column, places: Column) -> Column:
     return F.concat(whole, head, F.lit("."), tail, F.lit("0")).try_cast("double")
 
 
+_DIGITS = [chr(c) for c in range(128, 0x110000) if chr(c).isdecimal()]
+
+
+def _ascii_digits(text: Column) -> Column:
+    """Decimal digits of any script as 0 to 9."""
+    return F.translate(text, "".join(_DIGITS), "".join(str(int(digit)) for digit in _DIGITS))
+
+
 def _tmp(target: str, part: str) -> str:
     return f"__{target}_{part}"
 
@@ -106,7 +114,7 @@ def money_steps(text: Column, value: str, status: str | None = None, strip_cites
     )
     steps = [
         {t: text},
-        {m: F.regexp_substr(cleaned, F.lit(P.py(f"{P.MONEY_SCALED}|{P.MONEY_GROUPED}", ignore_case=True)))},
+        {m: _ascii_digits(F.regexp_substr(cleaned, F.lit(P.py(f"{P.MONEY_SCALED}|{P.MONEY_GROUPED}", ignore_case=True))))},
         {n: F.regexp_extract(found, P.py(r"\d+\.?\d*"), 0)},
         {value: parsed},
     ]
@@ -205,7 +213,7 @@ def running_time_steps(text: Column, value: str, status: str | None = None):
         .when(found.contains("h"), num(lead) * 60 + num(trail))
         .otherwise(num(lead))
     )
-    steps = [{t: text}, {m: F.regexp_substr(F.col(t), F.lit(_DURATION_FORMS))}, {value: minutes}]
+    steps = [{t: text}, {m: _ascii_digits(F.regexp_substr(F.col(t), F.lit(_DURATION_FORMS)))}, {value: minutes}]
     if status:
         steps.append({status: F.when(F.col(t).isNull(), F.lit(MISSING)).when(found.isNull(), F.lit(UNMATCHED))
                       .otherwise(F.lit(OK))})

@@ -58,6 +58,13 @@ def join_text_list(v: Column, sep: str = " ") -> Column:
     )
 
 
+def _decimal_text(v: Column) -> Column:
+    """A scalar's text; numbers written with an exponent come out in plain decimals."""
+    text = F.try_variant_get(v, "$", "string")
+    plain = F.regexp_replace(F.try_variant_get(v, "$", "decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(F.schema_of_variant(v) == "DOUBLE", F.coalesce(plain, text)).otherwise(text)
+
+
 def as_string_list(v: Column) -> Column:
     """Any JSON value as ``array<string>``.
 
@@ -69,8 +76,8 @@ def as_string_list(v: Column) -> Column:
     t = F.schema_of_variant(v)
     return (
         F.when(is_missing(v), F.lit(None).cast("array<string>"))
-        .when(t.startswith("ARRAY"), _string_items(v))
-        .otherwise(F.array(F.try_variant_get(v, "$", "string")))
+        .when(t.startswith("ARRAY"), F.transform(F.try_variant_get(v, "$", "array<variant>"), _decimal_text))
+        .otherwise(F.array(_decimal_text(v)))
     )
 
 

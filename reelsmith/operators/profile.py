@@ -244,7 +244,9 @@ def ordered_slice(df: DataFrame, order: str, head: int = 5, tail: int = 5, range
 def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``n`` rows (all when fewer) drawn without replacement; repeatable for a seed.
 
-    Each row gets a seeded random key and the ``n`` smallest keys win, a
-    distributed top-k that never gathers the table.
+    ``df`` reads files.  Each row's key is a hash of the seed, its file's name and
+    its place in the file, so neither partitions nor cores change the draw.
+    The ``n`` smallest keys win, a distributed top-k that never gathers the table.
     """
-    return df.withColumn("_key", F.rand(seed)).orderBy("_key").limit(n).drop("_key")
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return df.withColumn("_key", place).orderBy("_key").limit(n).drop("_key")

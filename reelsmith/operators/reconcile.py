@@ -13,8 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_VALUES = 10_000
-
 
 def join_with_suffixes(
     left: DataFrame,
@@ -90,16 +88,12 @@ def default_pivot_name(prefix: str) -> Callable[[object], str]:
     return name
 
 
-def pivot_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -> list:
+def pivot_values(df: DataFrame, column: str) -> list:
     """Distinct non-null values of ``column``, ascending: one distributed distinct.
 
-    Fails instead of truncating when there are more than ``limit`` values, as
-    a wide table with that many columns is a modelling error.
+    They become the header of the pivoted table, so they reach the driver.
     """
-    vals = [r[0] for r in df.filter(F.col(column).isNotNull()).select(column).distinct().limit(limit + 1).collect()]
-    if len(vals) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; pass pivot values explicitly")
-    return sorted(vals)
+    return sorted(r[0] for r in df.filter(F.col(column).isNotNull()).select(column).distinct().collect())
 
 
 def pivot_counts(

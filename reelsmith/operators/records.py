@@ -17,10 +17,6 @@ from reelsmith.functions import variants as V
 
 RECORD_TYPE = "map<string,variant>"
 
-# Widening fails rather than truncating beyond this many distinct keys.
-MAX_WIDE_COLUMNS = 10_000
-
-
 def parse_records(df: DataFrame, text_col: str = "record", ord_col: str = "ord", out: str = "rec") -> DataFrame:
     """Parse one JSON object per row into ``rec: map<string, variant>``, keeping other columns."""
     return df.withColumn(out, F.from_json(F.col(text_col), RECORD_TYPE))
@@ -39,35 +35,26 @@ def key_presence_filter(
 ) -> DataFrame:
     """Keep records by key presence alone; a key holding JSON null counts as present.
 
-    All tests are folded into one pass over the record's key list, which
-    yields a bit mask (bit 0: any of ``any_of``; then one bit per ``all_of``
-    and ``none_of`` key).  The record is therefore referenced once, so a
-    filter that the planner pushes below the parsing step parses each
-    record once rather than once per test.
+    All tests read one list, the record's keys among those asked for.  The
+    record is therefore referenced once, so a filter that the planner pushes
+    below the parsing step parses each record once rather than once per test.
     """
-    bits: dict[str, int] = {}
-    for k in any_of:
-        bits[k] = bits.get(k, 0) | 1
-    required = 1 if any_of else 0
-    for i, k in enumerate(all_of, start=1):
-        bits[k] = bits.get(k, 0) | (1 << i)
-        required |= 1 << i
-    forbidden = 0
-    for j, k in enumerate(none_of, start=1 + len(all_of)):
-        bits[k] = bits.get(k, 0) | (1 << j)
-        forbidden |= 1 << j
-    if not bits:
+    wanted = sorted({*any_of, *all_of, *none_of})
+    if not wanted:
         return records
 
-    def bit(k: Column) -> Column:
-        out = None
-        for key, b in bits.items():
-            out = F.when(k == F.lit(key), F.lit(b)) if out is None else out.when(k == F.lit(key), F.lit(b))
-        return out.otherwise(F.lit(0))
+    def fits(found: Column) -> Column:
+        test = F.lit(True)
+        if any_of:
+            test &= F.arrays_overlap(found, F.array(*map(F.lit, any_of)))
+        if all_of:
+            test &= F.size(F.array_except(F.array(*map(F.lit, all_of)), found)) == 0
+        if none_of:
+            test &= ~F.arrays_overlap(found, F.array(*map(F.lit, none_of)))
+        return test
 
-    mask = F.aggregate(F.map_keys(F.col(rec)), F.lit(0), lambda acc, k: acc.bitwiseOR(bit(k)))
-    cond = (mask.bitwiseAND(F.lit(required | forbidden))) == F.lit(required)
-    return records.filter(cond)
+    found = F.array_intersect(F.map_keys(F.col(rec)), F.array(*map(F.lit, wanted)))
+    return records.filter(F.exists(F.array(found), fits))
 
 
 def fold_keys_to_map(records: DataFrame, keys: Iterable[str], target: str, rec: str = "rec") -> DataFrame:
@@ -130,19 +117,18 @@ def records_to_table(records: DataFrame, keys: Sequence[str] | None = None, rec:
     """Widen records to one variant column per key; an absent key or JSON null gives null.
 
     Without ``keys`` the key set is discovered with one distributed
-    ``distinct`` (only key names reach the driver, at most
-    :data:`MAX_WIDE_COLUMNS` of them).  Spark resolves column
-    names case-insensitively, so keys equal up to case get a numbered suffix
-    (``Release Date``, ``Release date#2``) instead of colliding.
+    ``distinct``; the key names become the header, so they reach the driver.
+    Spark resolves column names case-insensitively, so keys equal up to case
+    get a numbered suffix (``Release Date``, ``Release date#2``) instead of
+    colliding.  A kept column that shares its name with a key is called
+    ``<name>#row``; the kept columns come first.
     """
     if keys is None:
-        found = records.select(F.explode(F.map_keys(rec))).distinct().limit(MAX_WIDE_COLUMNS + 1).collect()
-        if len(found) > MAX_WIDE_COLUMNS:
-            raise ValueError(f"records hold more than {MAX_WIDE_COLUMNS} distinct keys; pass the keys to keep")
-        keys = [r[0] for r in found]
+        keys = [r[0] for r in records.select(F.explode(F.map_keys(rec))).distinct().collect()]
     keys = sorted(keys)
     seen: dict[str, int] = {}
-    cols = [F.col(c) for c in keep]
+    lower = {k.lower() for k in keys}
+    cols = [F.col(c).alias(f"{c}#row" if c.lower() in lower else c) for c in keep]
     m = F.col(rec)
     for k in keys:
         n = seen.get(k.lower(), 0) + 1

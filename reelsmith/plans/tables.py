@@ -8,7 +8,7 @@ values, surviving columns, histogram bounds) run one small aggregate first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsmith.functions import casts as C
@@ -78,7 +78,8 @@ def merge_synonym_keys(spark: SparkSession, folder: str) -> DataFrame:
 def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """All wiki records widened to one column per key (values as JSON text)."""
     wide = records.records_to_table(_recs(spark, folder))
-    return wide.select("ord", *[F.to_json(F.col(f"`{c}`")).alias(c) for c in wide.columns if c != "ord"])
+    position, *keys = (c.replace("`", "``") for c in wide.columns)
+    return wide.select(f"`{position}`", *[F.to_json(F.col(f"`{c}`")).alias(c.replace("``", "`")) for c in keys])
 
 
 def non_string_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -651,3 +652,27 @@ def project_rename(spark: SparkSession, folder: str) -> DataFrame:
     """
     filled = films.with_fallbacks(films.reconciled(*_clean(spark, folder)))
     return films.shaped(filled)
+
+
+def original_language_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of the catalog's original_language among the reconciled films, null being one value."""
+    return movies(spark, folder).groupBy("original_language").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def late_rating_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load, how many ratings are older than the newest row of all earlier loads, and by how many seconds.
+
+    Sizes the watermark of a rating stream: ``lateness_99`` is the delay that
+    covers 99% of the load's rows.
+    """
+    arrivals = read(spark, folder, "rating_arrivals").select("load_id", "timestamp")
+    earlier = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
+    newest = arrivals.groupBy("load_id").agg(F.max("timestamp").alias("newest"))
+    newest = newest.select("load_id", F.max("newest").over(earlier).alias("newest"))
+    late = F.greatest(F.coalesce(F.col("newest") - F.col("timestamp"), F.lit(0)), F.lit(0)).alias("late")
+    return arrivals.join(newest, "load_id").select("load_id", late).groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_if(F.col("late") > 0).alias("late_ratings"),
+        F.max("late").alias("max_lateness"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY late)").cast("bigint").alias("lateness_99"),
+    )

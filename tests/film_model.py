@@ -137,7 +137,7 @@ def running_time(text):
     m = re.search(DURATION, text)
 
     def num(s):
-        return float(s) if s and s.isascii() else 0.0
+        return float(s) if s else 0.0
 
     if not m:
         return 0.0, "unmatched"
