@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 WORD_BUCKETS = 1 << 15
 RANK = 8
 TRAINING_DOCS = 6000
+LEAST_STEPS = 200  # small samples are passed over more often
 SHAPES = ("length", "word length", "upper case", "digits", "marks", "repeated words", "lines", "repeated lines")
 STEPS = 10  # buckets of each structure statistic
 FEATURES = WORD_BUCKETS + len(SHAPES) * STEPS
@@ -100,8 +101,9 @@ def fit(texts: pd.Series, labels: np.ndarray, passes: int = 6, rate: float = 0.0
         cuts = np.cumsum(np.bincount(owner, minlength=count))[:-1]
         parts += zip(np.split(features[order], cuts), np.split(values[order], cuts))
     moment, spread, step = np.zeros_like(params), np.zeros_like(params), 0
-    for _ in range(passes):
-        for batch in np.array_split(draw.permutation(len(labels)), max(1, len(labels) // 128)):
+    batches = max(1, len(labels) // 128)
+    for _ in range(max(passes, LEAST_STEPS // batches)):
+        for batch in np.array_split(draw.permutation(len(labels)), batches):
             step += 1
             owner = np.repeat(np.arange(len(batch)), [len(parts[i][0]) for i in batch])
             features, values = (np.concatenate([parts[i][k] for i in batch]) for k in (0, 1))
