@@ -185,6 +185,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`exact_duplicates` keeps."""
-    dropped = exact_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that :func:`exact_duplicates` keeps.
+
+    Rows are told apart by ``doc_id`` and text, so a different text that repeats
+    the id of a dropped one stays.
+    """
+    dropped = exact_duplicates(docs).where("NOT kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")).distinct()
+    same = docs["doc_id"].eqNullSafe(dropped["_id"]) & (text_digest(docs["text"]) == dropped["_digest"])
+    return docs.join(dropped, same, "left_anti")

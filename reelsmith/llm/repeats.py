@@ -17,6 +17,9 @@ from reelsmith.session import scratch_path
 GROUP_CHARACTERS = 8_000_000
 SORTED_AT_ONCE = 2_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
+CHECK_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
+#: Names a node of the suffix tree by 96 bits: trillions of different windows stay apart.
+NODE = np.dtype([("path", "<u8"), ("check", "<u4")])
 PLACES = "docs binary, starts binary, places long"
 
 
@@ -27,21 +30,25 @@ def _suffixes(text: str | None, depth: int) -> np.ndarray:
     """
     words = (text or "").encode("utf-8", "replace").split()
     if len(words) < depth:
-        return np.empty(0, np.uint64)
+        return np.empty(0, NODE)
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    nodes = np.zeros(len(words) - depth + 1, np.uint64)
+    path, check = np.zeros((2, len(words) - depth + 1), np.uint64)
     for k in range(depth):
-        nodes = nodes * BASE + hashes[k : k + len(nodes)]
-    nodes ^= nodes >> np.uint64(32)
-    return nodes * BASE
+        path = path * BASE + hashes[k : k + len(path)]
+        check = check * CHECK_BASE + hashes[k : k + len(path)]
+    nodes = np.empty(len(path), NODE)
+    nodes["path"] = (path ^ path >> np.uint64(32)) * BASE
+    nodes["check"] = check >> np.uint64(32)
+    return nodes
 
 
 def _later(nodes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split suffixes into the first of each node, and those that start later than it."""
-    order = np.lexsort((starts, docs, nodes))
-    nodes, docs, starts = nodes[order], docs[order], starts[order]
+    path, check = (np.ascontiguousarray(nodes[part]) for part in NODE.names)
+    order = np.lexsort((starts, docs, check, path))
+    path, check, docs, starts = path[order], check[order], docs[order], starts[order]
     first = np.ones(len(nodes), bool)
-    first[1:] = nodes[1:] != nodes[:-1]
+    first[1:] = (path[1:] != path[:-1]) | (check[1:] != check[:-1])
     lead = np.maximum.accumulate(np.where(first, np.arange(len(nodes)), 0))
     later = (docs != docs[lead]) | (starts != starts[lead])
     return order[first], order[later]
@@ -93,13 +100,12 @@ def repeated_spans(docs: DataFrame, depth: int = 20) -> DataFrame:
             kept.clear()
             first, later = _later(nodes, ids, starts)
             first.sort()
-            to = (nodes[first] >> np.uint64(32)) % np.uint64(groups)
+            to = (nodes["path"][first] >> np.uint64(32)) % np.uint64(groups)
             out = list(_dealt(ids[later], starts[later], groups))
-            by_group = np.argsort(to, kind="stable")
-            for part in np.split(first[by_group], np.flatnonzero(np.diff(to[by_group])) + 1):
+            for part in np.split(by_group := np.argsort(to, kind="stable"), np.flatnonzero(np.diff(to[by_group])) + 1):
                 if len(part):
-                    out.append({"group": int((nodes[part[0]] >> np.uint64(32)) % np.uint64(groups)),
-                                "nodes": nodes[part].tobytes(), **_place_block(ids[part], starts[part])})
+                    group, part = int(to[part[0]]), first[part]
+                    out.append({"group": group, "nodes": nodes[part].tobytes(), **_place_block(ids[part], starts[part])})
             return pd.DataFrame(out, columns=["group", "nodes", "docs", "starts", "places"])
 
         size = 0
@@ -120,7 +126,7 @@ def repeated_spans(docs: DataFrame, depth: int = 20) -> DataFrame:
         out = [{**row._asdict()} for row in known.itertuples(index=False)]
         if len(new):
             ids, starts = map(np.concatenate, zip(*map(_places, new.itertuples(index=False))))
-            _, later = _later(np.frombuffer(b"".join(new["nodes"]), np.uint64), ids, starts)
+            _, later = _later(np.frombuffer(b"".join(new["nodes"]), NODE), ids, starts)
             out += _dealt(ids[later], starts[later], groups)
         return pd.DataFrame(out, columns=["group", "docs", "starts", "places"])
 

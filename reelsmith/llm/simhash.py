@@ -43,15 +43,16 @@ def simhash(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint)``, the fingerprint as the signed long with the same bits."""
+    """``(doc_id, text_hash, fingerprint)``, the fingerprint as the signed long with the same bits."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.array([simhash(text, shingle_words) for text in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values.view(np.int64)})
+            yield batch[["doc_id", "text_hash"]].assign(fingerprint=values.view(np.int64))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, fingerprint long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+        score, f"doc_id {kind}, text_hash long, fingerprint long")
 
 
 def _variants(prints: DataFrame) -> DataFrame:
@@ -111,6 +112,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     search, so a text held by a third of all rows costs one index entry, and a
     pair is only ever made between different fingerprints.
     """
+    return _grouped(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """:func:`fingerprints` with the ``component_id`` of each row."""
     path = scratch_path(docs.sparkSession, "simhash")
     fingerprints(docs, shingle_words).write.parquet(path)
     prints = docs.sparkSession.read.parquet(path)
@@ -118,12 +125,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     linked = connected_components(close_pairs(groups.where("node IS NOT NULL"), max_bits))
     named = groups.join(linked, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(named, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` but for those whose group of near-duplicates has a smaller ``doc_id``."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    later = found.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` but for those whose group of near-duplicates has a smaller ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text.  Those without an id go if their
+    group holds any id.
+    """
+    later = _grouped(docs, shingle_words, max_bits).where("component_id IS NOT NULL AND NOT doc_id <=> component_id")
+    later = later.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(later["_id"]) & (F.xxhash64(docs["text"]) == later["_hash"])
+    return docs.join(later, same, "left_anti")

@@ -162,7 +162,7 @@ def test_empty_tables_and_extra_columns(spark, job):
 
 
 def test_dropping_keeps_one_row_per_group(spark):
-    docs = frame(spark, awkward_documents()).selectExpr("*", "doc_id AS keep_id")
+    docs = frame(spark, awkward_documents()).selectExpr("*", "doc_id AS keep_id", "1 AS _id", "2 AS _hash", "3 AS _digest")
     for drop, groups in ((exact.drop_exact_duplicates, exact.exact_duplicates), (simhash.drop_near_duplicates, simhash.near_duplicates)):
         left = drop(docs)
         assert left.columns == docs.columns
@@ -171,6 +171,19 @@ def test_dropping_keeps_one_row_per_group(spark):
         assert sorted(r.doc_id for r in left.collect()) == sorted({r[key] for r in found})
 
 
+def test_dropping_tells_rows_with_one_id_apart(spark):
+    text, other = prose(6, 50), prose(7, 50)
+    rows = [(1, text, None, None, None), (2, text, None, None, None), (2, other, None, None, None), (None, text, None, None, None)]
+    for drop in (exact.drop_exact_duplicates, simhash.drop_near_duplicates):
+        assert sorted((r.doc_id, r.text) for r in drop(frame(spark, rows)).collect()) == [(1, text), (2, other)]
+
+
+def test_windows_are_named_by_both_hashes():
+    nodes = np.array([(7, 1), (7, 2), (7, 1)], repeats.NODE)
+    first, later = repeats._later(nodes, np.arange(3), np.zeros(3, np.int32))
+    assert sorted(first) == [0, 1] and list(later) == [2]
+
+
 def test_the_jobs_read_whole_tables(spark, sf001):
     total = len(documents(spark, sf001))
     for job in (queries.near_duplicate_groups, queries.exact_duplicate_groups, queries.repeated_passages):
