@@ -45,6 +45,16 @@ def strict_double(text: Column, name: str) -> Column:
     )
 
 
+def converts(text: Column, to: str) -> Column:
+    """Whether the strict conversion to ``to`` (bigint, double or date) takes the text; false for null."""
+    fits = {
+        "bigint": text.rlike(_INTEGER_TEXT) & text.try_cast("bigint").isNotNull(),
+        "double": text.rlike(_DECIMAL_TEXT),
+        "date": F.try_to_date(text, "yyyy-MM-dd").isNotNull(),
+    }[to]
+    return F.coalesce(fits, F.lit(False))
+
+
 def strict_date(text: Column, name: str, fmt: str = "yyyy-MM-dd") -> Column:
     """Date text in ``fmt``, failing on malformed or impossible dates; null stays null."""
     return F.when(text.isNull(), F.lit(None).cast("date")).otherwise(

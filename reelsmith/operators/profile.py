@@ -181,13 +181,17 @@ def histogram_bins(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     )
 
 
-def pair_density(df: DataFrame, field: str, x: Column, y: Column) -> DataFrame:
-    """Point counts per distinct (x, y) pair: ``field``, ``wiki_value``, ``catalog_value``, ``points``."""
+def pair_density(df: DataFrame, pairs: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """Point counts per field and distinct (x, y) pair: ``field``, ``wiki_value``, ``catalog_value``, ``points``.
+
+    ``pairs`` maps a field to its x and y.  A null on either side is no point.
+    """
+    points = F.array(*[
+        F.struct(F.lit(field).alias("field"), x.cast("double").alias("wiki_value"), y.cast("double").alias("catalog_value"))
+        for field, (x, y) in pairs.items()])
     return (
-        df.select(x.cast("double").alias("wiki_value"), y.cast("double").alias("catalog_value"))
-        .groupBy("wiki_value", "catalog_value")
-        .agg(F.count(F.lit(1)).alias("points"))
-        .select(F.lit(field).alias("field"), "wiki_value", "catalog_value", "points")
+        df.select(F.inline(points)).where("wiki_value IS NOT NULL AND catalog_value IS NOT NULL")
+        .groupBy("field", "wiki_value", "catalog_value").agg(F.count(F.lit(1)).alias("points"))
     )
 
 

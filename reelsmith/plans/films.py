@@ -171,14 +171,14 @@ def source_column(key: str) -> str:
     return "src_" + "".join(ch if ch.isalnum() else "_" for ch in key)
 
 
-def canonical_fields(dedup: DataFrame) -> DataFrame:
-    """``ord``, ``imdb_id`` and the raw (variant) value of every canonical key the output needs.
+def canonical_fields(dedup: DataFrame, raw_keys: tuple[str, ...] = ()) -> DataFrame:
+    """``ord``, ``imdb_id`` and the raw (variant) value of every canonical key the output needs, and of ``raw_keys``.
 
     Each value is resolved once here; later steps read the column instead of
     repeating the synonym lookup.
     """
     rec = F.col("rec")
-    return dedup.select("ord", "imdb_id", *[canonical_value(rec, k).alias(source_column(k)) for k in SOURCE_KEYS])
+    return dedup.select("ord", "imdb_id", *[canonical_value(rec, k).alias(source_column(k)) for k in dict.fromkeys([*SOURCE_KEYS, *raw_keys])])
 
 
 def src(key: str) -> Column:
@@ -204,7 +204,7 @@ def clean_wiki(raw: DataFrame) -> DataFrame:
     return clean_wiki_records(wiki_records(raw))
 
 
-def clean_wiki_records(recs: DataFrame) -> DataFrame:
+def clean_wiki_records(recs: DataFrame, raw_keys: tuple[str, ...] = ()) -> DataFrame:
     """Parsed wiki records ``(ord, rec)`` to a typed table with one row per film id.
 
     Filtered by key presence, de-duplicated keep-first, then every output
@@ -214,9 +214,10 @@ def clean_wiki_records(recs: DataFrame) -> DataFrame:
     aggregate job whose one-row result reaches the driver.  The canonical
     fields are checkpointed (below ``spark.checkpoint.dir``), so the decision
     and the result read them once, without re-parsing or re-shuffling the
-    raw records.
+    raw records.  ``raw_keys`` adds the unconverted values of further keys, each
+    under its :func:`source_column`.
     """
-    fields = canonical_fields(deduplicated_records(recs)).checkpoint()
+    fields = canonical_fields(deduplicated_records(recs), raw_keys).checkpoint()
     kept = clean.kept_columns(fields, {k: src(k) for k in SOURCE_KEYS}, threshold=SPARSE_THRESHOLD)
     parsed = with_parsed_fields(fields, statuses=False)
 
@@ -230,7 +231,7 @@ def clean_wiki_records(recs: DataFrame) -> DataFrame:
         cols[out] = gate(key, F.col(out), PARSED_TYPES[out])
     for out, key in WIKI_LIST_FIELDS.items():
         cols[out] = gate(key, V.as_string_list(src(key)), "array<string>")
-    return parsed.select(*[cols[c].alias(c) for c in CLEAN_WIKI_COLUMNS])
+    return parsed.select(*[cols[c].alias(c) for c in CLEAN_WIKI_COLUMNS], *map(source_column, raw_keys))
 
 
 # ---------------------------------------------------------------- catalog
@@ -304,7 +305,7 @@ def matched(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Shared names get ``_wiki`` and ``_kaggle``; the catalog id is ``kaggle_id``.
     """
-    left = wiki.select(*WIKI_JOIN_COLUMNS)
+    left = wiki.select(*WIKI_JOIN_COLUMNS, *(c for c in wiki.columns if c not in CLEAN_WIKI_COLUMNS))
     right = catalog.withColumnRenamed("id", "kaggle_id")
     return reconcile.join_with_suffixes(left, right, "imdb_id", ("_wiki", "_kaggle"))
 

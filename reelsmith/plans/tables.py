@@ -16,9 +16,10 @@ from reelsmith.functions import patterns as P
 from reelsmith.functions import text as TX
 from reelsmith.functions import variants as V
 from reelsmith.operators import clean, profile, records, reconcile
-from reelsmith.plans import films
+from reelsmith.plans import films, links, updates
 from reelsmith.sources import sinks
 from reelsmith.session import scratch_path
+from reelsmith.streaming import ratings as streams
 
 WIKI, CATALOG, RATINGS = "wiki_records", "film_catalog", "film_ratings"
 
@@ -271,14 +272,8 @@ def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each adult and video text, nulls and stray text included."""
-    cat = _catalog(spark, folder)
-    parts = [
-        cat.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(c).alias("column"), "value", "rows"
-        )
-        for c in ("adult", "video")
-    ]
-    return parts[0].unionByName(parts[1])
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in ("adult", "video")])
+    return _catalog(spark, folder).select(F.inline(values)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def approx_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,16 +357,9 @@ SOURCE_PAIRS = [
 
 def source_pair_density(spark: SparkSession, folder: str) -> DataFrame:
     """Point counts behind the wiki-against-catalog scatter plots."""
-    m = _matched(spark, folder)
-    parts = [profile.pair_density(m, f, F.coalesce(F.col(w), F.lit(0.0)), F.coalesce(F.col(k).cast("double"), F.lit(0.0)))
-             for f, w, k in SOURCE_PAIRS]
-    dated = m.filter(F.col("release_date_wiki").isNotNull() & F.col("release_date_kaggle").isNotNull())
-    parts.append(profile.pair_density(dated, "release_date", F.unix_date(F.col("release_date_wiki")),
-                                      F.unix_date(F.col("release_date_kaggle"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = {f: (F.coalesce(F.col(w), F.lit(0.0)), F.coalesce(F.col(k).cast("double"), F.lit(0.0))) for f, w, k in SOURCE_PAIRS}
+    pairs["release_date"] = F.unix_date("release_date_wiki"), F.unix_date("release_date_kaggle")
+    return profile.pair_density(_matched(spark, folder), pairs)
 
 
 AGREEMENT_FIELDS = [
@@ -427,9 +415,8 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Film ids carried by more than one filtered wiki record or catalog row."""
     wiki_ids = films.with_film_id(films.film_records(_recs(spark, folder))).select(
         F.lit("wiki_imdb_id").alias("source"), F.col("imdb_id").alias("key"))
-    cat = _catalog(spark, folder)
-    keys = wiki_ids.unionByName(cat.select(F.lit("catalog_id").alias("source"), F.col("id").alias("key"))).unionByName(
-        cat.select(F.lit("catalog_imdb_id").alias("source"), F.col("imdb_id").alias("key")))
+    ids = F.array(*[F.struct(F.lit(f"catalog_{c}").alias("source"), F.col(c).alias("key")) for c in ("id", "imdb_id")])
+    keys = wiki_ids.unionByName(_catalog(spark, folder).select(F.inline(ids)))
     return keys.filter(F.col("key").isNotNull()).groupBy("source", "key").agg(
         F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") >= 2)
 
@@ -437,35 +424,28 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 def wiki_catalog_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row summarising how clean wiki and clean catalog rows meet."""
     wiki, cat = _clean(spark, folder)
-    wk, ck = wiki.select("imdb_id"), cat.select("imdb_id")
-    m = films.matched(wiki, cat)
-    wiki_matched = wk.join(ck.withColumnRenamed("imdb_id", "k"), F.col("imdb_id").eqNullSafe(F.col("k")), "left_semi")
-    cat_matched = ck.join(wk.withColumnRenamed("imdb_id", "k"), F.col("imdb_id").eqNullSafe(F.col("k")), "left_semi")
-    parts = {
-        "wiki_rows": wk, "catalog_rows": ck, "wiki_matched": wiki_matched, "catalog_matched": cat_matched,
-        "joined_rows": m.select("ord"), "date_conflicts": m.filter(films.date_conflict()).select("ord"),
+    after = reconcile.strictly_after(F.col("release_date"), films.CONFLICT_WIKI_AFTER)
+    before = reconcile.strictly_before(F.col("release_date"), films.CONFLICT_CATALOG_BEFORE)
+    # Per film id, how many rows each side has and how many of them can be part of a date conflict.
+    w = wiki.groupBy("imdb_id").agg(F.count(F.lit(1)).alias("w"), F.count_if(after).alias("w_late"))
+    c = cat.groupBy(F.col("imdb_id").alias("key")).agg(F.count(F.lit(1)).alias("c"), F.count_if(before).alias("c_early"))
+    both = F.col("w").isNotNull() & F.col("c").isNotNull()
+    counts = {
+        "wiki_rows": F.col("w"), "catalog_rows": F.col("c"), "wiki_matched": F.when(both, F.col("w")),
+        "catalog_matched": F.when(both, F.col("c")), "joined_rows": F.col("w") * F.col("c"),
+        "date_conflicts": F.col("w_late") * F.col("c_early"),
+        "movies_rows": F.col("w") * F.col("c") - F.col("w_late") * F.col("c_early"),
     }
-    tagged = None
-    for name, df in parts.items():
-        t = df.select(F.lit(name).alias("metric"))
-        tagged = t if tagged is None else tagged.unionByName(t)
-    row = tagged.groupBy().pivot("metric", list(parts)).count()
-    return row.select(
-        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in parts],
-        (F.coalesce(F.col("joined_rows"), F.lit(0)) - F.coalesce(F.col("date_conflicts"), F.lit(0))).cast("bigint").alias("movies_rows"),
-    )
+    ids = w.join(c, F.col("imdb_id").eqNullSafe(F.col("key")), "full")
+    return ids.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name) for name, n in counts.items()])
 
 
 def language_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of the raw wiki Language values among the reconciled films."""
-    raw = _wiki(spark, folder)
-    dedup = films.deduplicated_film_records(raw)
-    mv = films.movies_from_clean(films.clean_wiki(raw), films.clean_catalog(_catalog(spark, folder)), keep=("ord",))
-    lang = dedup.select(F.col("ord").alias("_ord"), F.col("rec")["Language"].alias("v"))
-    j = mv.select("ord").join(lang, F.col("ord") == F.col("_ord"), "left")
-    v = F.col("v")
+    wiki = films.clean_wiki_records(_recs(spark, folder), raw_keys=("Language",))
+    v = films.src("Language")
     kind = V.kind(v)
-    return j.select(
+    return films.reconciled(wiki, films.clean_catalog(_catalog(spark, folder))).select(
         F.when(kind == "string", V.as_string(v)).alias("language"),
         F.when(kind == "array", V.as_string_list(v)).alias("language_list"),
     ).groupBy("language", "language_list").agg(F.count(F.lit(1)).alias("rows"))
@@ -659,6 +639,58 @@ def original_language_counts(spark: SparkSession, folder: str) -> DataFrame:
     return movies(spark, folder).groupBy("original_language").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def movies_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the reconciled films that hold a single value, those dropped from the final table included."""
+    wiki = films.clean_wiki_records(_recs(spark, folder), raw_keys=("year", "Release date"))
+    raw = tuple(map(films.source_column, ("year", "Release date")))
+    rows = films.movies_from_clean(wiki, films.clean_catalog(_catalog(spark, folder)), ("homepage", "poster_path", "status", "video", *raw))
+    year, released = map(F.col, raw)
+    year = F.when(~V.is_missing(year), F.to_json(year))
+    return profile.constant_columns(rows.select(
+        *[c for c in rows.columns if c not in raw], year.alias("year"), V.as_string_list(released).alias("Release date")))
+
+
+def movie_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Which genres, companies, countries, languages, collections and people each film is linked to.
+
+    Packed texts that don't parse are written to a table below the shared folder.
+    """
+    found, unread = links.movie_links(movies(spark, folder))
+    sinks.table_create(unread, scratch_path(spark, "unread_links"))
+    return found
+
+
+def genre_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre: films, their known budgets and revenues, and how users rated them."""
+    return links.genre_returns(movies(spark, folder), _ratings(spark, folder))
+
+
+def unmatched_film_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Wiki films without a catalog row, with the catalog films of the same title and about the same year."""
+    return links.unmatched_film_candidates(_recs(spark, folder), films.clean_catalog(_catalog(spark, folder)))
+
+
+def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean catalog brought up to date from a later export; malformed rows go to a quarantine table."""
+    update = read(spark, folder, "film_catalog_update")
+    return updates.refresh_catalog(
+        _catalog(spark, folder), update, scratch_path(spark, "catalog"), scratch_path(spark, "quarantine"))
+
+
+def catalog_row_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog lines shifted by broken quoting, moved back where one offset realigns them."""
+    first = _catalog(spark, folder).withColumn("line", F.lit(None).cast("bigint"))
+    return updates.realigned_rows(first.unionByName(read(spark, folder, "film_catalog_update")))
+
+
+def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's current rating per film, with later loads read as a stream."""
+    table = scratch_path(spark, "arrived_ratings")
+    arrivals = spark.readStream.schema(streams.RATINGS_SCHEMA).option("maxFileAge", streams.MAX_FILE_AGE)
+    streams.append_arrivals(spark, arrivals.parquet(f"{folder.rstrip('/')}/rating_arrivals*.parquet"), table, scratch_path(spark, "checkpoint"))
+    return streams.latest_ratings(_ratings(spark, folder), spark.read.schema(streams.RATINGS_SCHEMA).parquet(table))
+
+
 def late_rating_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Per load, how many ratings are older than the newest row of all earlier loads, and by how many seconds.
 
