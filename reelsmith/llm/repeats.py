@@ -45,7 +45,9 @@ def _suffixes(text: str | None, depth: int) -> np.ndarray:
 def _later(nodes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split suffixes into the first of each node, and those that start later than it."""
     path, check = (np.ascontiguousarray(nodes[part]) for part in NODE.names)
-    order = np.lexsort((starts, docs, check, path))
+    order = np.lexsort((starts, docs, path))
+    if ((np.diff(path[order]) == 0) & (np.diff(check[order]) != 0)).any():  # different nodes with one path hash: rare
+        order = np.lexsort((starts, docs, check, path))
     path, check, docs, starts = path[order], check[order], docs[order], starts[order]
     first = np.ones(len(nodes), bool)
     first[1:] = (path[1:] != path[:-1]) | (check[1:] != check[:-1])
