@@ -247,9 +247,10 @@ WHERE position < 5 OR position >= n - 5 OR position BETWEEN 3600 AND 3604
 
 USERS_WITH_REPEATED_FILMS = """
 SELECT userId, sum(n)::BIGINT AS ratings, count(*)::BIGINT AS films,
-    count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_films, sum(n - 1)::BIGINT AS extra_ratings
+    count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_films, sum(n - 1)::BIGINT AS extra_ratings,
+    max(n)::BIGINT AS most_per_film
 FROM (
-    SELECT userId, movieId, count(*) AS n FROM film_ratings
+    SELECT userId, movieId, count(*) AS n FROM (SELECT DISTINCT * FROM film_ratings)
     WHERE userId IS NOT NULL AND movieId IS NOT NULL GROUP BY userId, movieId
 ) p
 GROUP BY userId

@@ -598,17 +598,19 @@ def repeat_rating_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users who rated some film more than once, as an automated account does.
 
     Per user with at least one repeat: ``ratings`` (rows), ``films`` (distinct
-    films), ``repeated_films`` (films rated more than once) and
-    ``extra_ratings`` (rows beyond the first per film).  Two partially
-    aggregated group-bys: per (user, film), then per user.
+    films), ``repeated_films`` (films rated more than once), ``extra_ratings``
+    (rows beyond the first per film) and ``most_per_film``, which sets accounts
+    that keep re-rating apart from people who changed their mind.  Exact
+    repeats of a row, which the export makes itself, count once.
     """
-    r = _ratings(spark, folder).filter(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
+    r = _ratings(spark, folder).filter(F.col("userId").isNotNull() & F.col("movieId").isNotNull()).distinct()
     per_pair = r.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
     per_user = per_pair.groupBy("userId").agg(
         F.sum("n").cast("bigint").alias("ratings"),
         F.count(F.lit(1)).alias("films"),
         F.count_if(F.col("n") > 1).cast("bigint").alias("repeated_films"),
         F.sum(F.col("n") - 1).cast("bigint").alias("extra_ratings"),
+        F.max("n").alias("most_per_film"),
     )
     return per_user.filter(F.col("repeated_films") > 0)
 
