@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import ast
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from reelsmith.functions import text as T
 from reelsmith.functions import variants as V
+from reelsmith.functions.literals import once, python_literal
 from reelsmith.plans import films
 
 # Packed text columns of movies, and the key that holds an entry's code.
@@ -18,28 +15,27 @@ PACKED = {
     "genres": "id", "production_companies": "id", "production_countries": "iso_3166_1", "spoken_languages": "iso_639_1",
     "belongs_to_collection": "id",
 }
-ENTRIES = ArrayType(StructType([StructField("code", StringType()), StructField("name", StringType())]))
 NAME_LISTS = ("country", "distributor", "producers", "director", "starring", "cinematography", "editors", "writers", "composers")
 
 
-def _entries(text: str | None, key: str) -> list[dict] | None:
-    if text is None:
-        return []
-    try:
-        value = ast.literal_eval(text)
-    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
-        return None
-    entries = [] if value is None else [value] if isinstance(value, dict) else value
-    if not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
-        return None
-    return [{"code": None if entry.get(key) is None else str(entry[key]),
-             "name": None if entry.get("name") is None else str(entry["name"])} for entry in entries]
+def packed_entries(text: Column, key: Column) -> Column:
+    """``(code, name)`` per entry of a Python literal such as ``[{'id': 18, 'name': 'Drama'}]``.
+
+    A lone dictionary is one entry, and ``None`` and null are none; null if the text is no such literal.
+    """
+    def entry(fields: Column) -> Column:
+        return F.struct(F.try_variant_get(fields[key], "$", "string").alias("code"),
+                        F.try_variant_get(fields["name"], "$", "string").alias("name"))
 
+    def entries(value: Column) -> Column:
+        one = F.try_variant_get(value, "$[0]", "map<string,variant>")
+        many = F.try_variant_get(value, "$[0]", "array<map<string,variant>>")
+        nothing = F.is_variant_null(F.try_variant_get(value, "$[0]", "variant"))
+        return (
+            F.when(nothing, F.array().cast("array<map<string,variant>>")).when(one.isNotNull(), F.array(one))
+            .when(~F.exists(many, F.isnull), many))
 
-@F.pandas_udf(ENTRIES)
-def packed_entries(texts: pd.Series, keys: pd.Series) -> pd.Series:
-    """The entries of Python literals such as ``[{'id': 18, 'name': 'Drama'}]``; null if the text is none."""
-    return pd.Series([_entries(text, key) for text, key in zip(texts, keys)], dtype=object)
+    return F.transform(once(python_literal(F.coalesce(text, F.lit("None"))), entries), entry)
 
 
 def movie_links(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,7 +43,7 @@ def movie_links(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
     packed = F.array(*[F.struct(F.lit(c).alias("relation"), F.lit(key).alias("key"), F.col(c).alias("text"))
                        for c, key in PACKED.items()])
     parsed = movies.select("kaggle_id", F.inline(packed)).where("text IS NOT NULL").distinct()
-    parsed = parsed.withColumn("entries", packed_entries("text", "key")).checkpoint()
+    parsed = parsed.withColumn("entries", packed_entries(F.col("text"), F.col("key"))).checkpoint()
     lists = F.array(*[F.struct(F.lit(c).alias("relation"), F.col(c).alias("names")) for c in NAME_LISTS])
     names = movies.select("kaggle_id", F.inline(lists)).select("kaggle_id", "relation", F.explode("names").alias("name"))
     links = parsed.select("kaggle_id", "relation", F.inline("entries")).unionByName(
@@ -61,7 +57,7 @@ def genre_returns(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     A film counts in each of its genres, and under null if it has none.
     Ratings are summed up per film before they meet the genres.
     """
-    genres = F.transform(F.coalesce(packed_entries("genres", F.lit("id")), F.array()), lambda e: e["name"])
+    genres = F.transform(F.coalesce(packed_entries(F.col("genres"), F.lit("id")), F.array()), lambda e: e["name"])
     rows = movies.where("kaggle_id IS NOT NULL").select("kaggle_id", "budget", "revenue", "genres").distinct()
     per_film = rows.select("kaggle_id", "budget", "revenue", genres.alias("names")).groupBy("kaggle_id").agg(
         F.nullif(F.max("budget"), F.lit(0)).alias("budget"), F.nullif(F.max("revenue"), F.lit(0)).alias("revenue"),
