@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -20,6 +20,8 @@ CUTS = (0, 22, 43, 64)
 MOST_BITS = 2 * (len(CUTS) - 1) - 1
 HASH_SEED = 42
 STEP = 255  # rows whose bits can be added up in a byte
+#: Fingerprints under one key that are still compared in pairs; beyond it, shared centres cost less.
+CROWDED = 4096
 
 
 def simhash(text: str | None, shingle_words: int = 4) -> int:
@@ -55,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         score, f"doc_id {kind}, text_hash long, fingerprint long")
 
 
-def _variants(prints: DataFrame) -> DataFrame:
+def segment_keys(prints: DataFrame) -> DataFrame:
     """Each fingerprint under 64 keys: a wildcard bit, and the other bits of its segment."""
     keys = [
         F.struct(F.lit(bit).alias("bit"), F.col("fingerprint").bitwiseAND(_signed(_mask(s) & ~(1 << bit))).alias("rest"))
@@ -72,17 +74,50 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
+def links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs ``(a, b)`` of nodes that join all fingerprints within ``max_bits`` bits of each other, directly or by others.
+
+    ``prints`` holds ``(node, fingerprint)`` with distinct fingerprints.  Those
+    that share a key with at most ``CROWDED`` others are compared in pairs
+    (:func:`close_pairs`), those of fuller keys through shared centres
+    (:func:`star_links`), so the work grows with the number of fingerprints and
+    not with its square, however large a group of near-copies or the corpus is.
+    """
+    if not 0 < max_bits <= MOST_BITS:
+        raise ValueError(f"max_bits must be 1 to {MOST_BITS}")
+    # The window needs the rows dealt and sorted as the join does, so it costs no shuffle.
+    index = segment_keys(prints).withColumn("sharing", F.count("*").over(Window.partitionBy("bit", "rest")))
+    crowd = index.where(F.col("sharing") > CROWDED).select("node", "fingerprint").distinct()
+    return close_pairs(index.where(F.col("sharing") <= CROWDED), max_bits).unionByName(star_links(crowd, max_bits))
+
+
+def star_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs ``(a, b)`` that join the same fingerprints as all pairs within ``max_bits`` bits would.
+
+    Two fingerprints are that close exactly if some 64-bit value, their centre,
+    is within half of ``max_bits`` of both (rounded down for one of them, up for
+    the other).  Each fingerprint is listed under all its centres, and under
+    each centre linked to the smallest node that is within the smaller half.
+    """
+    inner = max_bits // 2
+    flips = [sum(1 << bit for bit in bits) for size in range(max_bits - inner + 1) for bits in combinations(range(64), size)]
+    flips = F.split(F.lit(",".join(str(_signed(flip)) for flip in flips)), ",").cast("array<bigint>")
+    near = F.when(F.bit_count(F.col("flip")) <= inner, F.col("a"))
+    return (
+        prints.select(F.col("node").alias("a"), "fingerprint", F.explode(flips).alias("flip"))
+        .select("a", "flip", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("centre"))
+        .select("a", F.min(near).over(Window.partitionBy("centre")).alias("b"))
+        .where("a <> b").distinct())
+
+
+def close_pairs(index: DataFrame, max_bits: int) -> DataFrame:
     """Pairs ``(a, b)`` of nodes whose fingerprints differ by 1 to ``max_bits`` bits, each once.
 
-    ``prints`` holds ``(node, fingerprint)`` with distinct fingerprints.  The
+    ``index`` holds distinct fingerprints under their keys.  The
     equality join meets a pair under several keys; it is kept only under the
     first segment that differs by at most one bit, and there with the wildcard
     on that bit (on the lowest bit if the segments are equal).
     """
-    if not 0 < max_bits <= MOST_BITS:
-        raise ValueError(f"max_bits must be 1 to {MOST_BITS}")
-    index = _variants(prints)
     diff = "(x.fingerprint ^ y.fingerprint)"
     first = []
     for s in range(len(CUTS) - 1):
@@ -122,7 +157,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     fingerprints(docs, shingle_words).write.parquet(path)
     prints = docs.sparkSession.read.parquet(path)
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    linked = connected_components(close_pairs(groups.where("node IS NOT NULL"), max_bits))
+    linked = connected_components(links(groups.where("node IS NOT NULL"), max_bits))
     named = groups.join(linked, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fingerprint")

@@ -74,20 +74,39 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert found == {i: (f"{prints[i]:016x}", groups[i]) for i in ids}
 
 
-@pytest.mark.parametrize("most", [1, 4, 5])
-def test_close_pairs_are_complete_and_made_once(spark, most):
-    draw = np.random.default_rng(most)
+def close_fingerprints(spark, seed):
+    """Random fingerprints, each with twelve others one to six bits away, as a list and a table."""
+    draw = np.random.default_rng(seed)
     values = {int(x) for x in draw.integers(0, 2**63, 30, np.int64)}
     for value in list(values):
         for _ in range(12):
             flips = draw.choice(64, draw.integers(1, 7), replace=False)
             values.add(int(np.uint64(value % 2**64 ^ sum(1 << int(bit) for bit in flips)).astype(np.int64)))
     values = sorted(values)
-    table = spark.createDataFrame([(i, value) for i, value in enumerate(values)], "node long, fingerprint long")
-    found = [tuple(sorted((r.a, r.b))) for r in simhash.close_pairs(table, most).collect()]
+    return values, spark.createDataFrame(list(enumerate(values)), "node long, fingerprint long")
+
+
+def pairs_within(values, most):
     bits = np.array(values, np.int64).view(np.uint64)
-    wanted = {(int(a), int(b)) for a, b in np.argwhere(np.bitwise_count(bits[:, None] ^ bits[None]) <= most) if a < b}
-    assert len(found) == len(set(found)) and set(found) == wanted
+    return {(int(a), int(b)) for a, b in np.argwhere(np.bitwise_count(bits[:, None] ^ bits[None]) <= most) if a < b}
+
+
+@pytest.mark.parametrize("most", [1, 4, 5])
+def test_close_pairs_are_complete_and_made_once(spark, most):
+    values, table = close_fingerprints(spark, most)
+    found = [tuple(sorted((r.a, r.b))) for r in simhash.close_pairs(simhash.segment_keys(table), most).collect()]
+    assert len(found) == len(set(found)) and set(found) == pairs_within(values, most)
+
+
+@pytest.mark.parametrize("most", [1, 2, 3, 4])
+@pytest.mark.parametrize("crowded", [0, 6])
+def test_crowded_keys_lose_no_link(spark, monkeypatch, most, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
+    values, table = close_fingerprints(spark, most)
+    found = {tuple(sorted((r.a, r.b))) for r in simhash.links(table, most).collect()}
+    wanted = pairs_within(values, most)
+    assert found <= wanted
+    assert least_reachable(range(len(values)), found) == least_reachable(range(len(values)), wanted)
 
 
 def test_exact_duplicates_match_grouping(spark, rows, monkeypatch):
