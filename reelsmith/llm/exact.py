@@ -15,6 +15,7 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 SLOTS = 4  # in each bucket
 KICKS = 200  # rounds of displacement before the index grows
 LIVE = 200_000  # digests that one task keeps while it reads rows in any order
+ROWS_PER_TASK = 1_000_000  # on average, where digests are summed up for good
 
 
 class CuckooIndex:
@@ -164,7 +165,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Each task first sums up its own rows in a :class:`CuckooIndex`, so a text
     that fills a third of the table reaches the next step as a few rows; then
-    digests are dealt to tasks by hash and summed up for good.
+    digests are dealt to tasks by hash and summed up for good.  There are as many
+    of these tasks as the rows need, so that each one's index fits in memory.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "digests")
@@ -177,7 +179,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                              F.coalesce(F.col("doc_id").cast("long"), last).alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     schema = "digest binary, keep_chars long, keep_id long, group_size long"
     local = entries.mapInPandas(lambda batches: _combine(batches, LIVE), schema)
-    groups = local.repartition("digest").mapInPandas(lambda batches: _combine(batches, None), schema)
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + digests.count() // ROWS_PER_TASK)
+    groups = local.repartition(tasks, "digest").mapInPandas(lambda batches: _combine(batches, None), schema)
     keep = F.when(F.col("keep_id") != last, F.col("keep_id")).cast(docs.schema["doc_id"].dataType)
     return digests.join(groups.select("digest", keep.alias("keep_id"), "group_size"), "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
