@@ -85,6 +85,10 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     if not 0 < max_bits <= MOST_BITS:
         raise ValueError(f"max_bits must be 1 to {MOST_BITS}")
+    # The fingerprints of a key hold one of two values in its segment, so most corpora need no count by key.
+    values = F.array(*(F.col("fingerprint").bitwiseAND(_signed(_mask(s))) for s in range(len(CUTS) - 1)))
+    if prints.select(F.posexplode(values)).groupBy("pos", "col").count().where(F.col("count") > CROWDED // 2).isEmpty():
+        return close_pairs(segment_keys(prints), max_bits)
     # The window needs the rows dealt and sorted as the join does, so it costs no shuffle.
     index = segment_keys(prints).withColumn("sharing", F.count("*").over(Window.partitionBy("bit", "rest")))
     crowd = index.where(F.col("sharing") > CROWDED).select("node", "fingerprint").distinct()
