@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: JSON Schema types, and how Spark names the values they accept.
@@ -47,35 +47,54 @@ def argument_errors(tool: Column, arguments: Column, schemas: Mapping[str, Mappi
 
 
 def dependency_steps(needs: DataFrame) -> DataFrame:
-    """``(call_id, step)`` for calls that need others: the longest chain of calls before each, at least 1.
+    """``(call, step)`` for calls that need others: the longest chain of calls before each, at least 1.
 
-    ``needs`` holds ``(call_id, needed)``.  Each pass settles the calls whose
-    needs are all settled, so there are as many passes as the longest chain has
-    links.  Calls in a cycle, or behind one, get a null step.
+    ``needs`` holds ``(call, needed)``: a call's ``conv_id``, ``call_id`` and ``after``,
+    and the ``conv_id`` and ``call_id`` of one that it needs.  Each pass settles
+    the calls whose needs are all settled, so there are as many passes as the
+    longest chain has links.  Calls in a cycle, or behind one, get a null step.
     """
     open_needs, passes = needs.distinct().checkpoint(), []
     left = open_needs.count()
     while left:
-        unsettled = open_needs.select(F.col("call_id").alias("needed")).distinct()
-        blocked = open_needs.join(unsettled, "needed", "left_semi").select("call_id").distinct()
-        rest = open_needs.join(blocked, "call_id", "left_semi").checkpoint()
+        unsettled = open_needs.select(F.struct("call.conv_id", "call.call_id").alias("needed")).distinct()
+        blocked = open_needs.join(unsettled, "needed", "left_semi").select("call").distinct()
+        rest = open_needs.join(blocked, "call", "left_semi").checkpoint()
         before, left = left, rest.count()
         if left == before:
-            passes.append(rest.select("call_id", F.lit(None).cast("int").alias("step")))
+            passes.append(rest.select("call", F.lit(None).cast("int").alias("step")))
             break
-        ready = open_needs.join(rest, "call_id", "left_anti")
-        passes.append(ready.select("call_id", F.lit(len(passes) + 1).alias("step")))
+        ready = open_needs.join(rest, "call", "left_anti")
+        passes.append(ready.select("call", F.lit(len(passes) + 1).alias("step")))
         open_needs = rest
-    passes = passes or [open_needs.select("call_id", F.lit(0).alias("step"))]
+    passes = passes or [open_needs.select("call", F.lit(0).alias("step"))]
     return reduce(DataFrame.unionByName, passes).distinct()
 
 
+def with_answers(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """``(id, call, repeated, answers)``: each of ``calls(id, call)`` with its share of ``results(id, answer)``.
+
+    Calls that share an id take its results in turn, so that each result goes
+    to exactly one call.  Both tables are shuffled once, together.
+    """
+    both = calls.unionByName(results, allowMissingColumns=True)
+    same, ordered = Window.partitionBy("id"), Window.partitionBy("id").orderBy("call", "answer")
+    # Results have no call and so come first.
+    both = both.select(
+        "*", F.count("call").over(same).alias("calls"), F.count("answer").over(same).alias("results"),
+        (F.row_number().over(ordered) - 1).alias("at")).where("calls > 0")
+    turn = F.when(F.col("call").isNull(), F.col("at") % F.greatest("calls", F.lit(1))).otherwise(F.col("at") - F.col("results"))
+    return both.withColumn("nth", turn).groupBy("id", "nth").agg(
+        F.first("call", ignorenulls=True).alias("call"), (F.first("calls") > 1).alias("repeated"),
+        F.array_sort(F.collect_list("answer")).alias("answers")).drop("nth")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """One row per call, with its result, its place in the conversation and its canonical JSON.
 
     ``calls`` holds ``conv_id``, ``turn``, ``call_id``, ``tool``, ``arguments`` (JSON
     text) and ``after`` (ids of calls whose results it uses, or null);
-    ``results`` holds ``call_id`` and ``content``.  Returned are ``conv_id``,
+    ``results`` holds ``conv_id``, ``call_id`` and ``content``.  Returned are ``conv_id``,
     ``turn``, ``step``, ``call_id``, ``errors``, ``answered`` and ``message``.
 
     Sorting a conversation by ``turn``, ``step`` and ``call_id`` puts every call
@@ -85,30 +104,39 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     keys sorted at every level and no white space; arguments that aren't JSON
     stay text.
 
-    A call id names one call: of rows that share one, the first by turn, tool
-    and arguments stays, and likewise the smallest content of repeated results.
-    Calls without an id are kept, unanswered.  Results without a call are left
-    out.  Empty tables give an empty result.
+    A call id names one call of its conversation.  Calls that share one are all
+    kept, with an error each, as it can't be told which of them a result
+    answers: they take the results in turn.  Several results of one call
+    become a list, sorted.  Calls without an id are kept, unanswered.  Results
+    without a call are left out.  Empty tables give an empty result.
     """
-    columns = ["conv_id", "turn", "tool", "arguments", "after"]
-    named = calls.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct(*columns)).alias("call"))
-    named = named.select("call_id", "call.*").checkpoint()
-    answers = results.where("call_id IS NOT NULL").groupBy("call_id").agg(
-        F.min("content").alias("content"), F.lit(True).alias("answered"))
-    wanted = named.select("call_id", F.explode(F.array_distinct("after")).alias("needed")).where("needed IS NOT NULL")
-    known = named.select(F.col("call_id").alias("needed"))
-    lost = wanted.join(known, "needed", "left_anti").groupBy("call_id").agg(F.lit(True).alias("lost"))
-    steps = dependency_steps(wanted.join(known, "needed", "left_semi")).withColumn("linked", F.lit(True))
-    nameless = calls.where("call_id IS NULL").select("call_id", *columns)
+    key, call = F.struct("conv_id", "call_id"), F.struct("turn", "tool", "arguments", "after")
+    named = calls.where("call_id IS NOT NULL")
+    linked = with_answers(
+        named.select(key.alias("id"), call.alias("call")),
+        results.where("call_id IS NOT NULL").select(key.alias("id"), F.struct("content").alias("answer")))
+    wanted = named.select(
+        F.struct("conv_id", "call_id", "after").alias("call"), "conv_id", F.explode(F.array_distinct("after")).alias("call_id"))
+    wanted = wanted.where("call_id IS NOT NULL").select("call", key.alias("needed"))
+    known = named.select(key.alias("needed"))
+    user = F.struct("call.conv_id", "call.call_id").alias("id")
+    lost = wanted.join(known, "needed", "left_anti").groupBy(user).agg(F.collect_set("call.after").alias("lost"))
+    steps = dependency_steps(wanted.join(known, "needed", "left_semi")).groupBy(user).agg(
+        F.map_from_entries(F.collect_list(F.struct("call.after", "step"))).alias("steps"))
     rows = (
-        named.join(answers, "call_id", "left").join(lost, "call_id", "left").join(steps, "call_id", "left")
-        .unionByName(nameless, allowMissingColumns=True))
+        linked.join(lost, "id", "left").join(steps, "id", "left")
+        .unionByName(calls.where("call_id IS NULL").select(key.alias("id"), call.alias("call")), allowMissingColumns=True)
+        .select("id.*", "call.*", "repeated", "answers", F.array_contains("lost", F.col("call.after")).alias("lost"),
+                F.map_contains_key("steps", F.col("call.after")).alias("linked"), F.col("steps")[F.col("call.after")].alias("step")))
     more = F.array_compact(F.array(
-        F.when(F.col("lost"), "after: unknown call"), F.when(F.col("linked") & F.col("step").isNull(), "after: cycle")))
+        F.when(F.col("repeated"), "call_id: repeated"), F.when(F.col("lost"), "after: unknown call"),
+        F.when(F.col("linked") & F.col("step").isNull(), "after: cycle")))
     arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
+    contents = F.col("answers.content")
+    result = F.when(F.size("answers") > 1, contents.cast("variant")).otherwise(F.get(contents, F.lit(0)).cast("variant"))
     message = F.to_json(F.to_variant_object(F.struct(
-        arguments.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), F.col("content").alias("result"))))
+        arguments.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), result.alias("result"))))
     return rows.select(
         "conv_id", "turn", F.when(F.col("linked"), F.col("step")).otherwise(0).alias("step"), "call_id",
         F.concat(argument_errors(F.col("tool"), F.col("arguments"), schemas), more).alias("errors"),
-        F.coalesce("answered", F.lit(False)).alias("answered"), message.alias("message"))
+        F.coalesce(F.size("answers") > 0, F.lit(False)).alias("answered"), message.alias("message"))

@@ -192,22 +192,44 @@ def test_fingerprints_estimate_similarity(spark):
     assert minhash.compare_with_edits(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+CALLS = "conv_id string, turn int, call_id string, tool string, arguments string, after array<string>"
+RESULTS = "conv_id string, call_id string, content string"
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
-    # Made-up calls: a chain, a cycle, an unknown need, faulty arguments, a repeated id and none.
+    # Made-up calls: a chain, a cycle, an unknown need, faulty arguments, an id that recurs in another conversation and none.
     schemas = {"add": {"properties": {"a": {"type": "integer"}, "b": {"type": "number"}, "u": {"enum": ["x"]}}, "required": ["a"],
                        "additionalProperties": False}}
     calls = [
         ("c", 1, "1", "add", '{"b": 1.5, "a": 2}', None), ("c", 1, "2", "add", '{"a": "2", "z": 1}', ["1"]),
         ("c", 1, "3", "add", "[1]", ["2", "1", None]), ("c", 2, "4", "sub", "{}", ["5"]), ("c", 2, "5", "add", '{"u": "y"}', ["4"]),
         ("c", 3, "6", "add", None, ["9"]), ("c", 3, None, "add", '{"a": 1}', None), ("d", 1, "1", "add", '{"a": 7}', None)]
-    results = [("1", "three"), ("1", "two"), ("8", "lost"), (None, "none")]
-    found = {r.call_id: r for r in toolcalls.link_tool_calls(
-        spark.createDataFrame(calls, "conv_id string, turn int, call_id string, tool string, arguments string, after array<string>"),
-        spark.createDataFrame(results, "call_id string, content string"), schemas).collect()}
-    assert len(found) == 7
+    results = [("c", "1", "three"), ("c", "1", "two"), ("c", "8", "lost"), ("c", None, "none"), ("d", "1", "four")]
+    rows = toolcalls.link_tool_calls(
+        spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), schemas).collect()
+    assert len(rows) == len(calls)
+    other, = (r for r in rows if r.conv_id == "d")
+    assert other.message == '{"arguments":{"a":7},"id":"1","name":"add","result":"four"}' and other.errors == []
+    found = {r.call_id: r for r in rows if r.conv_id == "c"}
     assert {i: r.step for i, r in found.items()} == {"1": 0, "2": 1, "3": 2, "4": None, "5": None, "6": 0, None: 0}
-    assert found["1"].message == '{"arguments":{"a":2,"b":1.5},"id":"1","name":"add","result":"three"}'
+    assert found["1"].message == '{"arguments":{"a":2,"b":1.5},"id":"1","name":"add","result":["three","two"]}'
     assert found["1"].answered and not found["2"].answered and found["1"].errors == []
     assert found["2"].errors == ["a: not integer", "z: unknown"] and found["3"].errors == ["arguments: not a JSON object"]
     assert found["4"].errors == ["unknown tool", "after: cycle"] and found["5"].errors == ["u: not allowed", "a: missing", "after: cycle"]
     assert "after: unknown call" in found["6"].errors and json.loads(found["6"].message)["id"] == "6"
+
+
+def test_calls_that_share_an_id_are_all_kept(spark):
+    # Made-up calls: three of one conversation share an id, and have four results; a null conversation is one too.
+    calls = [("c", 1, "1", "add", "{}", None), ("c", 1, "1", "add", "{}", None), ("c", 2, "1", "add", "{}", ["2", "9"]),
+             ("c", 3, "2", "add", "{}", None), ("c", 4, "3", "add", "{}", ["1"]), (None, 1, "1", "add", "{}", None)]
+    results = [("c", "1", text) for text in "abbc"] + [(None, "1", "d"), ("c", "2", None)]
+    rows = toolcalls.link_tool_calls(
+        spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), {"add": {}}).collect()
+    again = ["call_id: repeated"]
+    assert sorted((r.conv_id or "", r.turn, r.call_id, r.step, r.errors) for r in rows) == [
+        ("", 1, "1", 0, []), ("c", 1, "1", 0, again), ("c", 1, "1", 0, again), ("c", 2, "1", 1, [*again, "after: unknown call"]),
+        ("c", 3, "2", 0, []), ("c", 4, "3", 2, [])]
+    given = [json.loads(r.message)["result"] for r in rows if (r.conv_id, r.call_id) == ("c", "1")]
+    assert sorted(text for part in given for text in part) == list("abbc")
+    assert {(r.conv_id, r.call_id) for r in rows if not r.answered} == {("c", "3")}
