@@ -3,8 +3,8 @@
 The money and running-time grammars were found by widening draft patterns
 until few values were left unmatched.  This job replays that loop over the
 whole table: for each field and stage it counts the non-null texts, those
-any of the stage's patterns matches and those none matches, shows the first
-unmatched texts in ``ord`` order for review, and marks the first stage whose
+any of the stage's patterns matches and those none matches, lists every
+unmatched text in ``ord`` order for review, and marks the first stage whose
 coverage reaches the target as the one to keep.
 """
 
@@ -59,6 +59,10 @@ def field_texts(raw_wiki: DataFrame) -> DataFrame:
 def refinement_report(raw_wiki: DataFrame, target: float = 0.95, examples: int = 5) -> DataFrame:
     """One row per field and stage: patterns, values, matched, unmatched, coverage, examples, kept.
 
+    Each is followed by one row per unmatched text, which has ``field``, ``stage``,
+    ``label``, ``ord`` and ``text`` only; in the stage's own row, ``ord`` and ``text``
+    are null and the first few unmatched texts are a preview.
+
     Counting is one aggregate; the examples are a per-(field, stage) top-k
     that Spark limits before the shuffle, so no group is ever gathered whole.
     """
@@ -97,6 +101,6 @@ def refinement_report(raw_wiki: DataFrame, target: float = 0.95, examples: int =
     enough = F.col("coverage") >= F.lit(target)
     best = F.min(F.when(enough, F.col("stage"))).over(first_enough)
     last = F.max("stage").over(first_enough)
-    return report.withColumn("enough", enough).withColumn(
-        "kept", F.col("stage") == F.coalesce(best, last)
-    ).orderBy("field", "stage")
+    report = report.withColumn("enough", enough).withColumn("kept", F.col("stage") == F.coalesce(best, last))
+    missed = per.filter(~F.col("hit")).select("field", "stage", "label", "ord", "text")
+    return report.unionByName(missed, allowMissingColumns=True).orderBy("field", "stage", "ord")

@@ -571,7 +571,7 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pattern_refinement_loop(spark: SparkSession, folder: str) -> DataFrame:
-    """Coverage of each draft of the money and running-time patterns, stage by stage."""
+    """Coverage of each draft of the money and running-time patterns, stage by stage, with all unmatched texts."""
     from reelsmith.plans import refine
 
     return refine.refinement_report(_wiki(spark, folder))

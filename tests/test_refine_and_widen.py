@@ -45,17 +45,20 @@ def test_refinement_counts(spark, folder):
         items = M.as_list(r.get("Running time", M.ABSENT))
         if items is not None:
             texts["running_time"].append((o, " ".join(x for x in items if x is not None)))
-    want = []
+    want, unmatched = [], []
     for field, stages in refine.FIELD_STAGES.items():
         flags = re.IGNORECASE if refine.IGNORE_CASE[field] else 0
         for i, (label, pats) in enumerate(stages):
             hits = [any(re.search(p, t, flags) for p in pats) for _, t in texts[field]]
             misses = sorted((o, t) for (o, t), h in zip(texts[field], hits) if not h)
+            unmatched += [(field, i + 1, o, t) for o, t in misses]
             if texts[field]:
                 want.append((field, i + 1, len(hits), sum(hits), tuple(t for _, t in misses[:5])))
     df = tables.pattern_refinement_loop(spark, folder)
-    got = [(r.field, r.stage, r.values, r.matched, tuple(r.unmatched_examples)) for r in df.collect()]
+    rows = df.collect()
+    got = [(r.field, r.stage, r.values, r.matched, tuple(r.unmatched_examples)) for r in rows if r.ord is None]
     assert_same(got, want, "pattern_refinement_loop")
+    assert [(r.field, r.stage, r.ord, r.text) for r in rows if r.ord is not None] == unmatched
     kept_stages = df.filter("kept").collect()
     assert len(kept_stages) == len({w[0] for w in want})
 
