@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import reduce
 
@@ -15,35 +16,82 @@ TYPES = {
 }
 
 
+#: Keywords of a JSON Schema that are checked, and those that only describe.
+CHECKED = {"type", "enum", "properties", "required", "additionalProperties", "items"}
+DESCRIBING = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly"}
+
+
+def schema_errors(value: Column, schema: Mapping, name: Column, within: Column) -> Column:
+    """Where the variant ``value`` breaks a JSON Schema, as an array of texts; nested values are checked too.
+
+    ``name`` stands for the value in these texts, and ``within`` precedes the names of its members.
+    """
+    if not isinstance(schema, Mapping):
+        raise ValueError(f"unsupported form of a schema: {schema!r}")
+    unsupported = sorted(set(schema) - CHECKED - DESCRIBING)
+    if unsupported:
+        raise ValueError(f"unsupported schema keywords: {', '.join(unsupported)}")
+    none = F.array().cast("array<string>")
+
+    def complaint(wrong: Column, about: Column, text: str) -> Column:
+        return F.when(wrong, F.array(F.concat(about, F.lit(f": {text}")))).otherwise(none)
+
+    found = [none]
+    if "type" in schema:
+        kinds = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        fits = F.schema_of_variant(value).rlike(f"(?s)^({'|'.join(TYPES[kind] for kind in kinds)})$")
+        found.append(complaint(~F.coalesce(fits, F.lit(False)), name, f"not {' or '.join(kinds)}"))
+    if "enum" in schema:
+        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
+        found.append(complaint(~F.to_json(value).isin(*allowed), name, "not allowed"))
+
+    def member_errors(members: Column) -> Column:
+        parts, rules, others = [none], schema.get("properties", {}), schema.get("additionalProperties", True)
+        for key, rule in rules.items():
+            own = F.concat(within, F.lit(key))
+            parts.append(F.when(F.map_contains_key(members, key), schema_errors(
+                members[key], rule, own, F.concat(own, F.lit(".")))).otherwise(none))
+        parts += [complaint(~F.map_contains_key(members, key), F.concat(within, F.lit(key)), "missing")
+                  for key in schema.get("required", ())]
+        extra = F.array_except(F.map_keys(members), F.array(*map(F.lit, rules)).cast("array<string>"))
+        if others is False:
+            parts.append(F.transform(extra, lambda key: F.concat(within, key, F.lit(": unknown"))))
+        elif others is not True:
+            parts.append(F.flatten(F.transform(extra, lambda key: schema_errors(
+                members[key], others, F.concat(within, key), F.concat(within, key, F.lit("."))))))
+        return F.concat(*parts)
+
+    if {"properties", "required", "additionalProperties"} & set(schema):
+        # As the only element of an array, the members are read once for all checks.
+        members = F.array_compact(F.array(F.try_variant_get(value, "$", "map<string,variant>")))
+        found.append(F.flatten(F.transform(members, member_errors)))
+    if "items" in schema:
+        def item_errors(item: Column, at: Column) -> Column:
+            own = F.concat(name, F.lit("["), at.cast("string"), F.lit("]"))
+            return schema_errors(item, schema["items"], own, F.concat(own, F.lit(".")))
+
+        items = F.when(F.schema_of_variant(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+        found.append(F.coalesce(F.flatten(F.transform(items, item_errors)), none))
+    return F.concat(*found)
+
+
 def argument_errors(tool: Column, arguments: Column, schemas: Mapping[str, Mapping]) -> Column:
     """What is wrong with each call's JSON ``arguments``, as an array; empty if nothing is.
 
-    ``schemas`` maps a tool's name to a JSON Schema object, of which
-    ``properties`` (``type`` and ``enum``), ``required`` and
-    ``additionalProperties: false`` are checked.
+    ``schemas`` maps a tool's name to a JSON Schema object.  ``type``, ``enum``,
+    ``properties``, ``required``, ``additionalProperties`` and ``items`` are
+    checked at every depth; any other keyword that restricts values raises a
+    ``ValueError``.
     """
-    value = F.try_parse_json(arguments)
-    keys = F.json_object_keys(arguments)
-    errors = F.array(F.lit("unknown tool"))
-    for name, schema in schemas.items():
-        checks = []
-        for key, rule in schema.get("properties", {}).items():
-            held = F.try_variant_get(value, "$['" + key.replace("'", "\\'") + "']", "variant")
-            present = F.array_contains(keys, key)
-            if "type" in rule:
-                fits = F.schema_of_variant(held).rlike(f"^({TYPES[rule['type']]})$")
-                checks.append(F.when(present & ~F.coalesce(fits, F.lit(False)), f"{key}: not {rule['type']}"))
-            if "enum" in rule:
-                fits = F.try_variant_get(held, "$", "string").isin(*rule["enum"])
-                checks.append(F.when(present & ~F.coalesce(fits, F.lit(False)), f"{key}: not allowed"))
-        checks += [F.when(~F.array_contains(keys, key), f"{key}: missing") for key in schema.get("required", ())]
-        found = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
-        if schema.get("additionalProperties") is False:
-            extra = F.array_except(keys, F.array(*map(F.lit, schema.get("properties", {}))).cast("array<string>"))
-            found = F.concat(found, F.transform(extra, lambda key: F.concat(key, F.lit(": unknown"))))
-        errors = F.when(tool == name, found).otherwise(errors)
-    broken = value.isNull() | keys.isNull()
-    return F.when(broken, F.array(F.lit("arguments: not a JSON object"))).otherwise(errors)
+
+    def errors_of(value: Column) -> Column:
+        errors = F.array(F.lit("unknown tool"))
+        for name, schema in schemas.items():
+            errors = F.when(tool == name, schema_errors(value, schema, F.lit("arguments"), F.lit(""))).otherwise(errors)
+        is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+        return F.when(is_object, errors).otherwise(F.array(F.lit("arguments: not a JSON object")))
+
+    return F.flatten(F.transform(F.array(F.try_parse_json(arguments)), errors_of))
 
 
 def dependency_steps(needs: DataFrame) -> DataFrame:

@@ -233,3 +233,23 @@ def test_calls_that_share_an_id_are_all_kept(spark):
     given = [json.loads(r.message)["result"] for r in rows if (r.conv_id, r.call_id) == ("c", "1")]
     assert sorted(text for part in given for text in part) == list("abbc")
     assert {(r.conv_id, r.call_id) for r in rows if not r.answered} == {("c", "3")}
+
+
+def test_nested_arguments_are_validated(spark):
+    # Made-up schema and arguments.
+    place = {"type": "object", "properties": {"city": {"type": "string"}, "zip": {"type": ["integer", "null"]}}, "required": ["city"],
+             "additionalProperties": False}
+    schema = {"type": "object", "description": "a trip", "additionalProperties": {"type": "number"}, "properties": {
+        "from": place, "stops": {"type": "array", "items": place}, "grid": {"items": {"items": {"enum": [1, "x", None]}}}}}
+    cases = {
+        '{"from":{"city":"A","zip":null},"stops":[{"city":"B","zip":7}],"grid":[[1,"x"],[null],[]],"km":1.5}': [],
+        '{"from":{"zip":"7","a\\nb":1},"km":"far"}': ["from.zip: not integer or null", "from.city: missing", "from.a\nb: unknown", "km: not number"],
+        '{"stops":[{"city":"B"},{"city":1},"C"]}': ["stops[1].city: not string", "stops[2]: not object"],
+        '{"from":[],"stops":{},"grid":[[1,"1"],2]}': ["from: not object", "stops: not array", "grid[0][1]: not allowed"],
+        '{"from":null}': ["from: not object"], "null": ["arguments: not a JSON object"], "{": ["arguments: not a JSON object"]}
+    rows = spark.createDataFrame([(text,) for text in cases], "arguments string")
+    found = rows.select("arguments", toolcalls.argument_errors(F.lit("go"), F.col("arguments"), {"go": schema}).alias("errors"))
+    assert {r.arguments: r.errors for r in found.collect()} == cases
+    for part in ({"minimum": 1}, {"items": {"pattern": "a"}}, {"properties": {"b": {"maxLength": 1}}}, {"items": [{}]}):
+        with pytest.raises(ValueError, match="unsupported"):
+            toolcalls.argument_errors(F.lit("go"), F.lit("{}"), {"go": {"properties": {"a": part}}})
