@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Public suffixes of two labels; any other suffix is the host's last label.
+#: Some common public suffixes of two labels, the default where no fuller list is given.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn",
                       "com.mx", "com.tr", "com.tw", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -40,7 +39,35 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def host_reputations(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
+def host_domains(hosts: DataFrame, suffixes: Iterable[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
+    """``(host, domain, suffix)`` for the distinct ``hosts(host)``: the registered domain and the public suffix.
+
+    ``suffixes`` are rules as in the Public Suffix List, which fits in whole:
+    ``co.uk``; ``*.ck`` for any label before ``ck``; ``!www.ck`` for an exception from
+    that.  An exception wins, then the longest rule; without one the suffix is
+    the last label.
+    """
+    suffixes = sorted(set(suffixes))
+    longest = max((rule.count(".") + 1 for rule in suffixes), default=1)
+    labels = F.split("host", r"\.")
+
+    def last(size: Column) -> Column:
+        return F.array_join(F.slice(labels, F.greatest(F.size(labels) - size, F.lit(0)) + 1, size), ".")
+
+    def rules(size: Column) -> Column:
+        return F.array(*(
+            F.struct(rule.alias("rule"), F.lit(wins).alias("wins"), (size - wins).alias("size"))
+            for rule, wins in ((last(size), 0), (F.concat(F.lit("*."), last(size - 1)), 0), (F.concat(F.lit("!"), last(size)), 1))))
+
+    sizes = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(longest)))
+    known = hosts.sparkSession.createDataFrame([(rule,) for rule in suffixes], "rule string").withColumn("known", F.lit(True))
+    found = hosts.select("host", F.inline(F.flatten(F.transform(sizes, rules)))).join(F.broadcast(known), "rule", "left")
+    found = found.groupBy("host").agg(F.max(F.when(F.col("known"), F.struct("wins", "size"))).alias("best"))
+    size = F.coalesce("best.size", F.lit(1))
+    return found.select("host", last(size + 1).alias("domain"), last(size).alias("suffix"))
+
+
+def host_reputations(outcomes: DataFrame, hosts: DataFrame, suffixes: Iterable[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """``(host, pages, good, mean, deviation)``: each host's share of good pages, shrunk to its domain's.
 
     ``hosts(host)`` lists the hosts, ``outcomes(host, good)`` the labelled pages,
@@ -51,11 +78,9 @@ def host_reputations(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     what chance makes gives a strong prior.  A host without labels gets its
     domain's share.  ``mean`` and ``deviation`` describe the posterior.
     """
-    suffixes = "|".join(map(re.escape, TWO_LABEL_SUFFIXES))
     counted = outcomes.groupBy("host").agg(F.count("good").alias("pages"), F.sum("good").alias("good"))
-    table = hosts.join(counted, "host", "left").select(
-        "host", F.regexp_extract("host", rf"(?:[^.]+\.)?(?:(?<![^.])(?:{suffixes})|[^.]*)$", 0).alias("domain"),
-        F.regexp_extract("host", rf"(?:(?<![^.])(?:{suffixes})|[^.]*)$", 0).alias("suffix"),
+    table = host_domains(hosts, suffixes).join(counted, "host", "left").select(
+        "host", "domain", "suffix",
         F.coalesce("pages", F.lit(0)).alias("pages"), F.coalesce("good", F.lit(0)).alias("good")).checkpoint()
     overall = table.agg((F.sum("good") + 1) / (F.sum("pages") + 2)).first()[0]
     table = table.withColumn("mean", F.lit(0.5 if overall is None else overall))
@@ -75,13 +100,14 @@ def host_reputations(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = (),
-                least_good: float = 0.5, deviations: float = 2.0) -> DataFrame:
+                least_good: float = 0.5, deviations: float = 2.0, suffixes: Iterable[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """``(page_id, host, path, rule, verdict, reputation)`` for every row of ``pages(page_id, url, ...)``.
 
     A rule that fits decides.  Otherwise a page is blocked if its host is bad
     beyond doubt: the upper bound of its share of good pages, ``deviations``
     standard deviations above the mean, is under ``least_good``.  ``outcomes``
     holds ``(page_id, good)`` for the labelled pages; null labels are ignored.
+    ``suffixes`` are the public suffixes, as :func:`host_domains` takes them.
 
     A null url, or one without ``://``, has an empty host and path; such pages
     share one reputation.  Repeated rows are judged alike; an empty table gives
@@ -89,7 +115,7 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     labelled = parts.join(outcomes.where("good IS NOT NULL").select("page_id", "good"), "page_id")
-    known = host_reputations(labelled, parts.select("host").distinct())
+    known = host_reputations(labelled, parts.select("host").distinct(), suffixes)
     bad = F.col("mean") + deviations * F.col("deviation") < least_good
     return (
         parts.join(known, "host")

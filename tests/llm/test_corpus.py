@@ -170,6 +170,23 @@ def test_url_parts_rules_and_reputation(spark):
     assert reputation.filter_urls(empty, empty.selectExpr("page_id", "1 AS good")).count() == 0
 
 
+def test_public_suffixes_can_be_given(spark):
+    names = ["a.shop.com.sg", "com.sg", "x.y.b.ck", "z.www.ck", "a.b.example.org", "ck", "", "a.co.uk"]
+    hosts = spark.createDataFrame([(name,) for name in names], "host string")
+    found = {r.host: (r.domain, r.suffix) for r in reputation.host_domains(hosts, ["com.sg", "sg", "*.ck", "!www.ck"]).collect()}
+    assert [found[name] for name in names] == [
+        ("shop.com.sg", "com.sg"), ("com.sg", "com.sg"), ("y.b.ck", "b.ck"), ("www.ck", "ck"), ("example.org", "org"), ("ck", "ck"),
+        ("", ""), ("co.uk", "uk")]
+    assert reputation.host_domains(hosts.where("host = 'a.co.uk'")).first()[1:] == ("a.co.uk", "co.uk")
+    # Made-up pages: one bad site must not taint its neighbour under the same public suffix.
+    pages = spark.createDataFrame([(i, f"http://{'bad' if i % 2 else 'good'}{i % 40}.{'bad' if i % 2 else 'good'}.com.sg/") for i in range(400)],
+                                  "page_id long, url string")
+    outcomes = pages.where("page_id < 300").selectExpr("page_id", "1 - page_id % 2 AS good")
+    fresh = spark.createDataFrame([(1000, "http://new.bad.com.sg/"), (1001, "http://new.good.com.sg/")], pages.schema)
+    scores = {r.page_id: r.reputation for r in reputation.filter_urls(pages.union(fresh), outcomes, suffixes=["com.sg"]).collect()}
+    assert scores[1000] < 0.2 and scores[1001] > 0.8
+
+
 def test_fingerprints_estimate_similarity(spark):
     rows = awkward_documents()
     found = {r.doc_id: r for r in minhash.compare_with_edits(frame(spark, rows).selectExpr("*", "1 AS fingerprint")).collect()}
