@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsmith.llm import exact, language, minhash, mixing, packing, quality, repeats, reputation, simhash
+from reelsmith.llm import (
+    audit, exact, language, minhash, mixing, neighbours, packing, phrases, quality, repeats, reputation, simhash)
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -72,3 +73,18 @@ def fingerprint_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return minhash.compare_with_edits(_table(spark, folder, "documents")).select(
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         "near_edited", "near_next")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, per language, and each filter's fair share of it."""
+    return audit.audit_text_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return phrases.collocations(_table(spark, folder, "documents"), top=2000)
