@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: identify, de-duplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps,
-with the columns they came with; the last returns pieces of sequences.
+with the columns they came with; the last returns pieces of sequences.  Any
+column may hold nulls, and columns the stages don't know pass through all but
+the last.  An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -16,27 +18,34 @@ LEAST_CERTAIN = 0.5
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; clean text of any learned language stays."""
+    """Drop documents without a recognisable language; clean text of any learned language stays.
+
+    The languages are those of column ``lang``.  Null, empty and letterless texts
+    go.  If no document has a language, nothing is learned and all stay.
+    """
     return language.keep_recognised(docs, *language.learn(docs), least_score=LEAST_CERTAIN)
 
 
 def exact_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all documents with the same text but for white space."""
+    """Keep one of all documents with the same text but for white space; null and empty texts are the same."""
     return exact.drop_exact_duplicates(docs)
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose SimHash fingerprints differ by at most four bits."""
+    """Keep one of each group of documents whose SimHash fingerprints differ by at most four bits.
+
+    Texts without a word, nulls included, have the same fingerprint.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that sources meet their target shares, and shuffle them."""
+    """Repeat documents so that sources meet their target shares, and shuffle them; null is a source like any other."""
     return mixing.mix_sources(docs).select(*docs.columns)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces that fill sequences of 2,048 tokens."""
+    """Cut the documents into pieces that fill sequences of 2,048 tokens; a text without tokens is a lone end mark."""
     return packing.pack_documents(docs)
 
 

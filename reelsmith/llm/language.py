@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -10,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 UNKNOWN = "und"
 GRAMS = (1, 2, 3)
 BUCKETS = 1 << 16
@@ -49,7 +52,7 @@ def _slices(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _hashed(codes: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Buckets of the n-grams that start and end in a letter, and their texts, for each n."""
+    """Buckets of the n-grams that start or end in a letter, and their texts, for each n."""
     for n in GRAMS:
         count = len(codes) - n + 1
         if count <= 0:
@@ -115,8 +118,14 @@ def detect_languages(docs: DataFrame, languages: list[str], table: np.ndarray) -
 def keep_recognised(docs: DataFrame, languages: list[str], table: np.ndarray, least_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text has a language, with a posterior of at least ``least_score``.
 
-    Columns and values stay as they are.
+    Columns and values stay as they are.  Null and empty texts and texts without
+    a letter go, repeated rows are judged alike, and an empty table stays empty.
+    Where no language was learned, nothing can be rejected: all rows stay, and a
+    warning is logged.
     """
+    if not languages:
+        log.warning("no language was learned, so no document is rejected")
+        return docs
     score = _scorer(docs, languages, table)
 
     @F.pandas_udf("boolean")

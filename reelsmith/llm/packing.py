@@ -12,6 +12,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reelsmith.llm.blocks import pack, unpack
 from reelsmith.session import scratch_path
@@ -33,13 +34,31 @@ def tokenizer(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def patient_tokenizer(vocabulary_file: str) -> Tokenizer:
+    """The same vocabulary in a library that is slower but takes any text."""
+    found = Tokenizer.from_file(vocabulary_file)
+    found.encode_special_tokens = True
+    return found
+
+
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The ids of a text; of one with a white-space run too long for the fast library, by the other one.
+
+    That one reads the file of the same name that ends in ``.json``.
+    """
+    try:
+        return tokenizer(ranks_file).encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        return np.array(patient_tokenizer(os.path.splitext(ranks_file)[0] + ".json").encode(text, add_special_tokens=False).ids)
+
+
 def tokenised(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``(row, doc_id, source, tokens, packed)``: token ids with the end mark, compressed."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = tokenizer(ranks_file)
         for batch in batches:
-            ids = [np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), DOCUMENT_END).astype("<u4")
+            ids = [np.append(token_ids(text or "", ranks_file), DOCUMENT_END).astype("<u4")
                    for text in batch.pop("text")]
             yield batch.assign(tokens=[len(x) for x in ids], packed=[pack(x) for x in ids])
 
@@ -63,7 +82,8 @@ def schedule(lengths: DataFrame, length: int = 2048, shares: Mapping[str, float]
     small sources from all sending in the same round.
 
     Rounds are filled into sequences in order.  A task fills 256 rounds; only
-    its last sequence may be short.
+    its last sequence may be short.  Sources with a share of 0 follow when all
+    others have ended.
     """
     lengths = lengths.select("row", F.struct("source").alias("queue"), "tokens", F.shiftright("row", 33).alias("block"))
     blocks = lengths.groupBy("queue", "block").agg(F.sum("tokens").alias("tokens"))
@@ -74,9 +94,16 @@ def schedule(lengths: DataFrame, length: int = 2048, shares: Mapping[str, float]
     total = lengths.agg(F.sum("tokens")).first()[0] or 0
     share = F.col("queued") / F.lit(float(total or 1))
     if shares:
+        if min(shares.values()) < 0:
+            raise ValueError("shares can't be negative")
         scale = sum(shares.values()) or 1.0
         for source, value in shares.items():
             share = F.when(F.col("queue.source") == source, F.lit(value / scale)).otherwise(share)
+    blocks = blocks.withColumn("earned", share * length).withColumn("starts", F.lit(0))
+    if shares and not all(shares.values()):
+        ended = blocks.where("earned > 0").agg(F.max(F.col("queued") / F.col("earned"))).first()[0] or 0
+        blocks = blocks.withColumn("starts", F.when(F.col("earned") > 0, 0).otherwise(int(ended) + 1)).withColumn(
+            "earned", F.when(F.col("earned") > 0, F.col("earned")).otherwise(float(length)))
     before = Window.partitionBy("queue", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     phase = (F.pmod(F.xxhash64("queue.source"), F.lit(1024)) + 0.5) / 1024
     piece = F.least(F.lit(PIECE), F.col("tokens") - F.col("start"))
@@ -84,10 +111,10 @@ def schedule(lengths: DataFrame, length: int = 2048, shares: Mapping[str, float]
         lengths.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
         .join(blocks, ["queue", "block"])
         .select("row", "tokens", (F.col("before") + F.col("before_block")).alias("before"), phase.alias("phase"),
-                (share * length).alias("earned"),
+                "earned", "starts",
                 F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(PIECE).cast("long"))).alias("start"))
         .select("row", "start", piece.alias("length"), "phase",
-                F.floor((F.col("before") + F.col("start") + F.col("phase") * piece) / F.col("earned")).alias("round"))
+                (F.col("starts") + F.floor((F.col("before") + F.col("start") + F.col("phase") * piece) / F.col("earned"))).alias("round"))
         .withColumn("task", F.floor(F.col("round") / ROUNDS))
     )
     filled = Window.partitionBy("task").orderBy("round", "phase", "row", "start").rowsBetween(Window.unboundedPreceding, -1)
