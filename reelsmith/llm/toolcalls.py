@@ -32,6 +32,7 @@ def schema_errors(value: Column, schema: Mapping, name: Column, within: Column)
     if unsupported:
         raise ValueError(f"unsupported schema keywords: {', '.join(unsupported)}")
     none = F.array().cast("array<string>")
+    written = F.to_json(value)
 
     def complaint(wrong: Column, about: Column, text: str) -> Column:
         return F.when(wrong, F.array(F.concat(about, F.lit(f": {text}")))).otherwise(none)
@@ -40,10 +41,13 @@ def schema_errors(value: Column, schema: Mapping, name: Column, within: Column)
     if "type" in schema:
         kinds = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         fits = F.schema_of_variant(value).rlike(f"(?s)^({'|'.join(TYPES[kind] for kind in kinds)})$")
+        if "integer" in kinds:  # 1.0 and numbers beyond 64 bits are integers too
+            large = F.schema_of_variant(value).rlike("^DOUBLE$") & (F.try_variant_get(value, "$", "double") % 1 == 0)
+            fits |= F.schema_of_variant(value).rlike("^DECIMAL") & written.rlike(r"^-?\d+(\.0*)?$") | F.coalesce(large, F.lit(False))
         found.append(complaint(~F.coalesce(fits, F.lit(False)), name, f"not {' or '.join(kinds)}"))
     if "enum" in schema:
         allowed = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
-        found.append(complaint(~F.to_json(value).isin(*allowed), name, "not allowed"))
+        found.append(complaint(~written.isin(*allowed), name, "not allowed"))
 
     def member_errors(members: Column) -> Column:
         parts, rules, others = [none], schema.get("properties", {}), schema.get("additionalProperties", True)

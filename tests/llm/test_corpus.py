@@ -267,6 +267,10 @@ def test_nested_arguments_are_validated(spark):
     rows = spark.createDataFrame([(text,) for text in cases], "arguments string")
     found = rows.select("arguments", toolcalls.argument_errors(F.lit("go"), F.col("arguments"), {"go": schema}).alias("errors"))
     assert {r.arguments: r.errors for r in found.collect()} == cases
+    numbers = {"12345678901234567890": True, "1.0": True, "-2": True, "1e40": True, "1.5": False, "12345678901234567890.5": False, '"1"': False}
+    given = spark.createDataFrame([(f'{{"a": {text}}}', text) for text in numbers], "arguments string, text string")
+    errors = toolcalls.argument_errors(F.lit("go"), F.col("arguments"), {"go": {"properties": {"a": {"type": "integer"}}}})
+    assert {r.text: r.errors == [] for r in given.select("text", errors.alias("errors")).collect()} == numbers
     for part in ({"minimum": 1}, {"items": {"pattern": "a"}}, {"properties": {"b": {"maxLength": 1}}}, {"items": [{}]}):
         with pytest.raises(ValueError, match="unsupported"):
             toolcalls.argument_errors(F.lit("go"), F.lit("{}"), {"go": {"properties": {"a": part}}})
