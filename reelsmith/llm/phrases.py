@@ -22,12 +22,13 @@ UNKNOWN = "und"
 END = b"\xff"
 SPLITS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
 #: Words of a language that are kept, and looked at, together.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 #: Counters that phrases are hashed to, 2 to this power, before they are counted exactly; one bit of each is broadcast.
 COUNTER_BITS = 27
 PAGE_BITS = 15
-#: Phrases in one broadcast trie.
-TRIE_PHRASES = 1_000_000
+#: Phrases in one broadcast trie, and tries that a pass over the texts takes along.
+TRIE_PHRASES = 250_000
+TRIES_AT_ONCE = 4
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
@@ -189,19 +190,25 @@ def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3) -> tuple[D
     counted = scratch_path(spark, "phrases")
     singles = words.where("id IS NOT NULL").select(F.array("id").alias("ids"), "n")
     singles.write.parquet(counted)
-    for shard in range(shards):
-        own = found.where(F.pmod(F.xxhash64(*columns), F.lit(shards)) == shard).toPandas()
-        trie = spark.sparkContext.broadcast(build(own[columns].to_numpy(np.int64)))
+    for start in range(0, shards, TRIES_AT_ONCE):
+        tries = []
+        for shard in range(start, min(start + TRIES_AT_ONCE, shards)):
+            own = found.where(F.pmod(F.xxhash64(*columns), F.lit(shards)) == shard).toPandas()
+            tries.append(spark.sparkContext.broadcast(build(own[columns].to_numpy(np.int64))))
 
         def occurrences(codes: np.ndarray, ids: np.ndarray) -> dict:
-            times = trie.value.count(codes, ids)
-            seen = np.flatnonzero(times)
-            return dict(zip(columns, trie.value.phrases[seen].T)) | {"n": times[seen]}
+            rows = []
+            for trie in tries:
+                times = trie.value.count(codes, ids)
+                seen = np.flatnonzero(times)
+                rows.append(np.column_stack([trie.value.phrases[seen], times[seen]]))
+            return dict(zip([*columns, "n"], np.concatenate(rows).T))
 
         sums = _over_blocks(blocks, f"{schema}, n long", occurrences).groupBy(*columns).agg(F.sum("n").alias("n"))
         sums.where(F.col("n") >= least).select(
             F.filter(F.array(*columns), lambda word: word != NONE).alias("ids"), "n").write.mode("append").parquet(counted)
-        trie.destroy()
+        for trie in tries:
+            trie.destroy()
     return words, spark.read.parquet(counted)
 
 

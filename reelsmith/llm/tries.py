@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Digits that a word is split into, so that a state has few children.
-DIGITS = 3
+DIGITS = 4
 #: Stands for no word, no phrase or no state.
 NONE = -1
 
@@ -36,12 +36,12 @@ class Trie:
         are still in the trie one digit on.
         """
         known = np.minimum(np.searchsorted(self.words, dictionary), len(self.words) - 1)
-        places = np.where(self.words[known] == dictionary, known, NONE)
+        places = np.where(self.words[known] == dictionary, known, NONE).astype(np.int32)
         longest = self.phrases.shape[1]
-        text = np.append(places[text], np.full(longest, NONE))
+        text = np.append(places[text], np.full(longest, NONE, np.int32))
         found = np.zeros(len(self.phrases), np.int64)
-        at = np.arange(len(text) - longest)
-        state = np.full(len(at), self.root)
+        at = np.arange(len(text) - longest, dtype=np.int32)
+        state = np.full(len(at), self.root, np.int32)
         for word in range(longest):
             place = text[at + word]
             going = place != NONE
