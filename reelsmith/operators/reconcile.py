@@ -96,6 +96,12 @@ def pivot_values(df: DataFrame, column: str) -> list:
     return sorted(r[0] for r in df.filter(F.col(column).isNotNull()).select(column).distinct().collect())
 
 
+def pivot_of_counts(counts: DataFrame, index: str, pivot: str, count: str, name: Callable[[object], str]) -> DataFrame:
+    """One row per ``index`` with one column per ``pivot`` value, from a stored table of their counts."""
+    return counts.groupBy(index).agg(*[
+        F.sum(F.when(F.col(pivot) == F.lit(v), F.col(count))).cast("bigint").alias(name(v)) for v in pivot_values(counts, pivot)])
+
+
 def pivot_counts(
     df: DataFrame,
     index: str,
@@ -119,10 +125,7 @@ def pivot_counts(
     name = name or default_pivot_name(f"{pivot}_")
     p = F.col(pivot)
     if values is None:
-        counts = group_count(df, [index, pivot], counted, "_n").checkpoint()
-        values = pivot_values(counts, pivot)
-        aggs = [F.sum(F.when(p == F.lit(v), F.col("_n"))).cast("bigint").alias(name(v)) for v in values]
-        return counts.groupBy(index).agg(*aggs)
+        return pivot_of_counts(group_count(df, [index, pivot], counted, "_n").checkpoint(), index, pivot, "_n", name)
     c = F.col(counted)
     base = df.filter(F.col(index).isNotNull() & p.isNotNull())
     aggs = [

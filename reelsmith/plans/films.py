@@ -378,6 +378,17 @@ def attach_rating_counts(films: DataFrame, ratings: DataFrame, key: str = "kaggl
     return reconcile.left_join_counts(films, pivot, key, RATING_INDEX, rating_count_columns(pivot))
 
 
+def rating_counts(ratings: DataFrame) -> DataFrame:
+    """``(movieId, rating, count)``: ratings per film and value, of non-null users."""
+    return reconcile.group_count(ratings, [RATING_INDEX, RATING_PIVOT], RATING_COUNTED)
+
+
+def attach_counts(films: DataFrame, counts: DataFrame, key: str = "kaggle_id") -> DataFrame:
+    """As :func:`attach_rating_counts`, from the counts that :func:`rating_counts` gives."""
+    pivot = reconcile.pivot_of_counts(counts, RATING_INDEX, RATING_PIVOT, "count", rating_column_name)
+    return reconcile.left_join_counts(films, pivot, key, RATING_INDEX, rating_count_columns(pivot))
+
+
 def movies_with_ratings(raw_wiki: DataFrame, raw_catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     return attach_rating_counts(movies(raw_wiki, raw_catalog), ratings)
 

@@ -16,7 +16,7 @@ from reelsmith.functions import patterns as P
 from reelsmith.functions import text as TX
 from reelsmith.functions import variants as V
 from reelsmith.operators import clean, profile, records, reconcile
-from reelsmith.plans import films, links, updates
+from reelsmith.plans import etl, films, links, updates
 from reelsmith.sources import sinks
 from reelsmith.session import scratch_path
 from reelsmith.streaming import ratings as streams
@@ -588,8 +588,6 @@ def movies_database_export(spark: SparkSession, folder: str, url: str | None = N
     """
     import uuid
 
-    from reelsmith.plans import etl
-
     target = sinks.JdbcTarget(url or IN_PROCESS_DATABASE.format(id=uuid.uuid4().hex[:8]), table)
     return etl.movies_to_database(spark, movies(spark, folder), target)
 
@@ -679,6 +677,14 @@ def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
         _catalog(spark, folder), update, scratch_path(spark, "catalog"), scratch_path(spark, "quarantine"))
 
 
+def etl_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The film job's tables, then brought up to date from a later catalog export and later ratings."""
+    root = scratch_path(spark, "film_tables")
+    etl.load_tables(spark, root, _recs(spark, folder), _catalog(spark, folder), _ratings(spark, folder))
+    update, arrivals = read(spark, folder, "film_catalog_update"), read(spark, folder, "rating_arrivals")
+    return etl.refresh_tables(spark, root, update, arrivals).read("movies_with_ratings")
+
+
 def catalog_row_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog lines shifted by broken quoting, moved back where one offset realigns them."""
     first = _catalog(spark, folder).withColumn("line", F.lit(None).cast("bigint"))

@@ -21,22 +21,30 @@ def checked_update(update: DataFrame) -> DataFrame:
     return update.where("adult <=> 'False'").withColumn("faults", faults)
 
 
-def refresh_catalog(catalog: DataFrame, update: DataFrame, target, quarantine) -> DataFrame:
-    """Write the clean catalog with the films of ``update`` replaced or added; returns the written table.
+def merged_catalog(clean: DataFrame, update: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean catalog with the films of ``update`` replaced or added, and the malformed rows of ``update``.
 
     ``update`` has the catalog's text columns and ``line``, its order; a film's
-    last well-formed row counts.  Rows with a malformed number or date go to the
-    ``quarantine`` table as delivered, with ``faults``.  Both tables are
-    replaced, so a rerun changes nothing.  A malformed ``catalog`` row fails the job.
+    last well-formed row counts.  Malformed rows come as delivered, with ``faults``.
     """
     checked = checked_update(update)
-    sinks.table_replace(checked.where("size(faults) > 0"), quarantine)
     last = Window.partitionBy(F.col("id").try_cast("bigint")).orderBy(F.desc("line"))
     newest = checked.where("size(faults) = 0").withColumn("rank", F.row_number().over(last)).where("rank = 1")
     # Checkpointed, so that the strict conversions only ever see well-formed rows.
-    newest = films.clean_catalog(newest.select(*catalog.columns).checkpoint())
-    kept = films.clean_catalog(catalog).join(newest.select("id"), "id", "left_anti")
-    sinks.table_replace(newest.unionByName(kept), target)
+    newest = films.clean_catalog(newest.select(*films.CATALOG_COLUMNS).checkpoint())
+    kept = clean.join(newest.select("id"), "id", "left_anti")
+    return newest.unionByName(kept), checked.where("size(faults) > 0")
+
+
+def refresh_catalog(catalog: DataFrame, update: DataFrame, target, quarantine) -> DataFrame:
+    """Write the clean catalog as :func:`merged_catalog` brings it up to date; returns the written table.
+
+    Malformed rows go to the ``quarantine`` table.  Both tables are replaced, so
+    a rerun changes nothing.  A malformed ``catalog`` row fails the job.
+    """
+    merged, faulty = merged_catalog(films.clean_catalog(catalog), update)
+    sinks.table_replace(faulty, quarantine)
+    sinks.table_replace(merged, target)
     return sinks.read_table(catalog.sparkSession, target)
 
 
