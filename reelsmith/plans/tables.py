@@ -8,6 +8,7 @@ values, surviving columns, histogram bounds) run one small aggregate first.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -539,8 +540,8 @@ def _ratings_target(spark: SparkSession, name: str) -> str:
 
 
 def table_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ratings twice to one Parquet folder in replace mode and read it back."""
-    target = _ratings_target(spark, "table_replace")
+    """Write the ratings twice to one versioned Parquet table in replace mode and read it back."""
+    target = sinks.VersionedTarget(_ratings_target(spark, "table_replace"), "ratings")
     df = _ratings(spark, folder)
     sinks.table_replace(df, target)
     sinks.table_replace(df, target)
@@ -554,8 +555,9 @@ def table_create(spark: SparkSession, folder: str) -> DataFrame:
     sinks.table_create(df, target)
     try:
         sinks.table_create(df, target)
-    except Exception:
-        pass
+    except AnalysisException as exists:
+        if exists.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
     else:
         raise RuntimeError("creating an existing table did not fail")
     return sinks.read_table(spark, target)

@@ -18,6 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMIT = "version long, tables map<string, array<string>>, marks map<string, string>"
 
@@ -39,23 +40,24 @@ class TableSet:
         self.marks: dict[str, str] = dict(last.marks) if last else {}
         self._folder = f"{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table with what :meth:`replace` and :meth:`append` have written so far."""
-        return self.spark.read.parquet(*(f"{self.root}/{folder}" for folder in self.tables[name]))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in self.tables[name]))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write the table anew for the next version; returns it as written."""
-        self.tables[name] = [self._write(name, rows)]
-        return self.read(name)
+        self.tables[name] = [self._write(name, rows, partition_by)]
+        return self.read(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write more rows of the table for the next version; returns the whole table."""
         self.tables[name] = [*self.tables.get(name, ()), self._write(name, rows)]
-        return self.read(name)
+        return self.read(name, rows.schema)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         folder = f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}"
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}", partitionBy=partition_by or None)
         return folder
 
     def commit(self) -> int:

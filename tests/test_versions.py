@@ -44,8 +44,8 @@ def test_a_stopped_run_leaves_all_old_tables(spark, scratch, sf001, monkeypatch,
     old.commit()
     write = TableSet._write
 
-    def stop_after(self, name, rows):
-        folder = write(self, name, rows)
+    def stop_after(self, name, *rest):
+        folder = write(self, name, *rest)
         if name == written:
             raise KeyboardInterrupt(name)
         return folder
