@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 #: A quoted string, a run of anything else, or a quote that nothing closes.
 PARTS = r"""(?s)'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++|."""
 #: An escape, or a run of plain characters.
-PIECES = r"(?s)\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|.)|[^\\]++"
+PIECES = r"(?s)\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|[0-7]{1,3}|.)|[^\\]++"
 ESCAPES = {
     "\\\\": "\\", "\\'": "'", '\\"': '"', "\\n": "\n", "\\r": "\r", "\\t": "\t",
     "\\a": "\a", "\\b": "\b", "\\f": "\f", "\\v": "\v", "\\\n": "",
@@ -27,6 +27,8 @@ def _unescaped(text: Column) -> Column:
 
     def plain(piece: Column) -> Column:
         code = F.regexp_extract(piece, r"^\\[xuU]([0-9A-Fa-f]{2,})$", 1)
+        octal = F.regexp_extract(piece, r"^\\([0-7]+)$", 1)
+        code = F.when(octal != "", F.conv(octal, 8, 16)).otherwise(code)
         return F.when(code != "", F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")).otherwise(F.coalesce(named[piece], piece))
 
     pieces = F.regexp_extract_all(text, F.lit(PIECES), F.lit(0))
@@ -37,7 +39,7 @@ def python_literal(text: Column) -> Column:
     """The value of a Python literal as a variant in an array of one; null for null and for other texts.
 
     Lists, dictionaries with text keys, strings, numbers, ``None``, ``True`` and ``False``
-    are read.  Octal and named (``\\N{...}``) escapes stay as written.
+    are read.  Named escapes (``\\N{...}``) stay as written.
     """
 
     def as_json(part: Column) -> Column:

@@ -194,7 +194,7 @@ def with_parsed_fields(fields: DataFrame, statuses: bool = True) -> DataFrame:
         fields,
         T.money_steps(V.join_text_list(src("Box office")), "box_office", st("box_office")),
         T.money_steps(V.join_text_list(src("Budget")), "budget", st("budget"), strip_cites=True),
-        T.release_date_steps(joined_text(src("Release date")), "release_date", st("release_date")),
+        T.release_date_steps(V.join_text_list(src("Release date")), "release_date", st("release_date")),
         T.running_time_steps(joined_text(src("Running time")), "running_time", st("running_time")),
     )
 

@@ -88,7 +88,7 @@ def unmatched_film_candidates(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     and year before the join, so each record meets one row at most.
     """
     kept = films.with_film_id(films.film_records(recs))
-    date = films.joined_text(films.canonical_value(F.col("rec"), "Release date"))
+    date = V.join_text_list(films.canonical_value(F.col("rec"), "Release date"))
     lost = T.with_release_date(kept, date, "released", "released_status").select(
         "ord", "imdb_id", V.as_string(F.col("rec")["title"]).alias("title"), F.year("released").alias("release_year"))
     lost = lost.join(catalog.select("imdb_id").distinct(), "imdb_id", "left_anti")

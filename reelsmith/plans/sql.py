@@ -265,3 +265,48 @@ FROM film_ratings
 WHERE movieId IS NOT NULL AND rating IS NOT NULL
 GROUP BY movieId
 """
+
+NEWEST_RATING_PER_USER_AND_FILM = """
+SELECT userId, movieId, newest.rating AS rating, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(newest.at) AS rated_at
+FROM (
+    SELECT userId, movieId, max({'at': "timestamp", 'rating': rating}) AS newest
+    FROM (
+        SELECT userId, movieId, rating, "timestamp" FROM film_ratings
+        UNION ALL SELECT userId, movieId, rating, "timestamp" FROM rating_arrivals
+    ) r
+    WHERE userId IS NOT NULL AND rating IS NOT NULL
+    GROUP BY userId, movieId
+) n
+"""
+
+MOST_RATED_FILMS_PER_WEEK = """
+SELECT week, rank::INTEGER AS rank, movieId, raters
+FROM (
+    SELECT week, movieId, count(DISTINCT userId)::BIGINT AS raters,
+        row_number() OVER (PARTITION BY week ORDER BY count(DISTINCT userId) DESC, movieId) AS rank
+    FROM (
+        SELECT date_trunc('week', TIMESTAMP '1970-01-01 00:00:00' + to_seconds("timestamp"))::DATE AS week, movieId, userId
+        FROM (
+            SELECT userId, movieId, rating, "timestamp" FROM film_ratings
+            UNION ALL SELECT userId, movieId, rating, "timestamp" FROM rating_arrivals
+        ) r
+        WHERE userId IS NOT NULL AND rating IS NOT NULL
+    ) w
+    GROUP BY week, movieId
+) c
+WHERE rank <= 10
+"""
+
+LATENESS_PER_LOAD = """
+SELECT load_id, count(*)::BIGINT AS ratings, count(*) FILTER (WHERE late > 0)::BIGINT AS late_ratings,
+    max(late)::BIGINT AS max_lateness, quantile_disc(late, 0.99)::BIGINT AS lateness_99
+FROM (
+    SELECT a.load_id, greatest(coalesce(n.newest - a."timestamp", 0), 0) AS late
+    FROM rating_arrivals a
+    JOIN (
+        SELECT load_id, max(max("timestamp")) OVER (ORDER BY load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+        FROM rating_arrivals GROUP BY load_id
+    ) n ON a.load_id = n.load_id
+) l
+GROUP BY load_id
+"""

@@ -172,7 +172,7 @@ def normalize_money(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Release date from the canonical release-date text, with a parse status."""
-    text = films.joined_text(films.canonical_value(F.col("rec"), "Release date"))
+    text = V.join_text_list(films.canonical_value(F.col("rec"), "Release date"))
     df = TX.with_release_date(_recs(spark, folder), text, "release_date", "release_date_status")
     return df.select("ord", "release_date", "release_date_status")
 
@@ -693,12 +693,25 @@ def catalog_row_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return updates.realigned_rows(first.unionByName(read(spark, folder, "film_catalog_update")))
 
 
+def _ratings_as_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings so far and all later loads, as one stream."""
+    reader = spark.readStream.schema(streams.RATINGS_SCHEMA).option("maxFileAge", streams.MAX_FILE_AGE)
+    first, later = (reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet") for name in (RATINGS, "rating_arrivals"))
+    return first.unionByName(later)
+
+
 def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's current rating per film, with later loads read as a stream."""
-    table = scratch_path(spark, "arrived_ratings")
-    arrivals = spark.readStream.schema(streams.RATINGS_SCHEMA).option("maxFileAge", streams.MAX_FILE_AGE)
-    streams.append_arrivals(spark, arrivals.parquet(f"{folder.rstrip('/')}/rating_arrivals*.parquet"), table, scratch_path(spark, "checkpoint"))
-    return streams.latest_ratings(_ratings(spark, folder), spark.read.schema(streams.RATINGS_SCHEMA).parquet(table))
+    """Each user's current rating per film, kept up to date from a stream of ratings."""
+    root = scratch_path(spark, "current_ratings")
+    streams.maintain_current_ratings(_ratings_as_stream(spark, folder), root, f"{root}/checkpoint")
+    return streams.current_ratings(spark, root)
+
+
+def weekly_film_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most-rated films of each week, kept up to date from a stream of ratings."""
+    root = scratch_path(spark, "weekly_charts")
+    streams.maintain_weekly_raters(_ratings_as_stream(spark, folder), root, f"{root}/checkpoint")
+    return streams.weekly_charts(spark, root)
 
 
 def late_rating_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -712,9 +725,13 @@ def late_rating_batches(spark: SparkSession, folder: str) -> DataFrame:
     newest = arrivals.groupBy("load_id").agg(F.max("timestamp").alias("newest"))
     newest = newest.select("load_id", F.max("newest").over(earlier).alias("newest"))
     late = F.greatest(F.coalesce(F.col("newest") - F.col("timestamp"), F.lit(0)), F.lit(0)).alias("late")
-    return arrivals.join(newest, "load_id").select("load_id", late).groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.count_if(F.col("late") > 0).alias("late_ratings"),
+    # Counted per lateness, so that the percentile is a running sum and no task holds all values of a load.
+    counts = arrivals.join(newest, "load_id").groupBy("load_id", late).agg(F.count(F.lit(1)).alias("n"))
+    load = Window.partitionBy("load_id")
+    counts = counts.withColumn("ratings", F.sum("n").over(load)).withColumn("up_to", F.sum("n").over(load.orderBy("late")))
+    return counts.groupBy("load_id").agg(
+        F.max("ratings").alias("ratings"),
+        F.sum(F.when(F.col("late") > 0, F.col("n")).otherwise(0)).alias("late_ratings"),
         F.max("late").alias("max_lateness"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY late)").cast("bigint").alias("lateness_99"),
+        F.min(F.when(100 * F.col("up_to") >= 99 * F.col("ratings"), F.col("late"))).alias("lateness_99"),
     )

@@ -1,13 +1,13 @@
 """Sets of Parquet tables that change together: versioned folders and one small record per commit.
 
 A set is a folder.  Each run writes new rows to folders of its own below it and
-then appends one row to ``commits``, which says where every table lies.  That
-row is a single file that appears at once, so readers see all tables as they
+then one record to ``commits``, which says where every table lies.  A record
+counts once Spark has marked it complete, so readers see all tables as they
 were before a run or all as they are after it, wherever the run may stop.
 Rows that didn't change are not written again: a table can lie in several
 folders, and a new version can keep the folders of the old one.
 
-One run at a time may write to a set.  Folders of stopped runs and of old
+Of two runs that write to a set at once, the later commit fails.  Folders of stopped runs and of old
 versions stay until somebody removes them; readers ignore them.
 """
 
@@ -15,9 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT = "version long, tables map<string, array<string>>, marks map<string, string>"
@@ -28,17 +26,35 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        try:
-            last = spark.read.schema(COMMIT).parquet(f"{self.root}/commits").orderBy(F.desc("version")).first()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            last = None
+        found = self._versions()
+        last = None
+        for version in found:
+            if self._exists(f"commits/{version}/_SUCCESS"):
+                last = spark.read.schema(COMMIT).parquet(f"{self.root}/commits/{version}").first()
+                break
         self.version = last.version if last else 0
         self.tables: dict[str, list[str]] = dict(last.tables) if last else {}
         #: What writers note with a version, such as the last delivery in it.
         self.marks: dict[str, str] = dict(last.marks) if last else {}
-        self._folder = f"{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        #: A commit that stopped halfway leaves its number unused.
+        self._next = max([0, *found]) + 1
+        self._folder = f"{self._next}-{uuid.uuid4().hex[:12]}"
+
+    def _path(self, name: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+
+    def _exists(self, name: str) -> bool:
+        path = self._path(name)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
+    def _versions(self) -> list[int]:
+        """The numbers of all commits, the newest first; reading one record then costs the same after any number."""
+        if not self._exists("commits"):
+            return []
+        path = self._path("commits")
+        folders = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path)
+        names = (folder.getPath().getName() for folder in folders)
+        return sorted((int(name) for name in names if name.isdigit()), reverse=True)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table with what :meth:`replace` and :meth:`append` have written so far."""
@@ -62,8 +78,8 @@ class TableSet:
 
     def commit(self) -> int:
         """Let readers see the new version; returns its number."""
-        row = (self.version + 1, self.tables, self.marks)
-        self.spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
-        self.version += 1
-        self._folder = f"{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        row = (self._next, self.tables, self.marks)
+        self.spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/{self._next}")
+        self.version, self._next = self._next, self._next + 1
+        self._folder = f"{self._next}-{uuid.uuid4().hex[:12]}"
         return self.version

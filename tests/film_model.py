@@ -201,8 +201,7 @@ def clean_wiki(folder, recs=None):
             row[k] = as_str(r.get(k)) if kept(k) else None
         row["box_office"] = money(flat(r.get("Box office")))[0] if kept("Box office") else None
         row["budget"] = money(flat(r.get("Budget")), cites=True)[0] if kept("Budget") else None
-        rd = as_list(r.get("Release date", ABSENT))
-        row["release_date"] = release_date(" ".join(x for x in rd if x is not None) if rd is not None else None)[0] if kept("Release date") else None
+        row["release_date"] = release_date(flat(r.get("Release date")))[0] if kept("Release date") else None
         rt = as_list(r.get("Running time", ABSENT))
         row["running_time"] = running_time(" ".join(x for x in rt if x is not None) if rt is not None else None)[0] if kept("Running time") else None
         for out_name, key in LISTS.items():

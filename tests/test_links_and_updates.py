@@ -6,12 +6,14 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import film_model as M
 from compare import assert_same, expected_rows, rows_of
 from reelsmith.plans import films, links, tables, updates
 from reelsmith.sources import files
+from reelsmith.sources.versions import TableSet
 from reelsmith.streaming import ratings as R
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -92,8 +94,7 @@ def test_unmatched_film_candidates(spark, folder):
     for o, r, film_id in kept:
         if film_id in known:
             continue
-        items = M.as_list(M.canonical(r).get("Release date", M.ABSENT))
-        date = M.release_date(None if items is None else " ".join(x for x in items if x is not None))[0]
+        date = M.release_date(M.flat(M.canonical(r).get("Release date")))[0]
         title = M.as_str(r.get("title"))
         ids = {c["id"] for c in catalog if date and c["release_date"] and abs(c["release_date"].year - date.year) <= 1
                and c["imdb_id"] not in carried and plain_title(title) and plain_title(c["title"]) == plain_title(title)}
@@ -174,13 +175,31 @@ def test_current_ratings(spark, folder):
     assert_same(rows_of(df), expected_rows(want, df.columns), "current_ratings")
 
 
-def test_arrivals_go_on_after_a_stop(spark, scratch, odd):
-    source, table, checkpoint = scratch("in"), scratch("table"), scratch("checkpoint")
+def test_ratings_go_on_after_stops_and_folders_are_merged(spark, scratch, odd, monkeypatch):
+    monkeypatch.setattr(R, "MOST_FOLDERS", 3)
+    source, root = scratch("in"), scratch("ratings")
     arrivals = spark.read.parquet(f"{odd}/rating_arrivals.parquet").select("userId", "movieId", "rating", "timestamp")
-    for part in (0, 1):
-        arrivals.where(F.pmod(F.hash("movieId"), F.lit(2)) == part).write.mode("append").parquet(source)
-        R.append_arrivals(spark, R.rating_files(spark, source, "parquet"), table, checkpoint)
-    df = R.latest_ratings(spark.read.parquet(table))
+    commit, stopped = TableSet.commit, []
+
+    def stop_once(tables):
+        version = commit(tables)
+        if len(stopped) < 1 and version == 2:
+            stopped.append(version)
+            raise RuntimeError("stopped after the commit, before the batch was noted as done")
+        return version
+
+    monkeypatch.setattr(TableSet, "commit", stop_once)
+    for part in range(8):
+        arrivals.where(F.pmod(F.hash("movieId"), F.lit(8)) == part).coalesce(1).write.mode("append").parquet(source)
+        for attempt in range(2):
+            try:
+                R.maintain_current_ratings(R.rating_files(spark, source, "parquet"), root, f"{root}/checkpoint")
+                break
+            except StreamingQueryException:
+                assert attempt == 0 and part == 1
+        assert len(TableSet(spark, root).tables["ratings"]) <= 3
+    assert stopped
+    df = R.current_ratings(spark, root)
     assert_same(rows_of(df), expected_rows(latest(M.load(odd, "rating_arrivals")), df.columns), "resumed")
 
 
@@ -198,7 +217,7 @@ def test_json_lines_keep_order_and_last_values(spark, scratch):
     spark.createDataFrame([('{"a": 1, "b ": null, "a": [2]}',), ("  ",), ("{}",)], "value string").coalesce(1).write.text(path)
     found = files.json_array_summary(files.json_lines_records(spark, path).withColumnRenamed("ord", "pos"))
     assert sorted(tuple(r) for r in found.collect()) == [(0, 2, ["a", "b "], ["b "], ["a"]), (1, 0, [], [], [])]
-    for line in ("[1]", "{broken", "null"):
+    for line in ("[1]", "{broken", "null", '{"a":1} junk', '{"a":1},{"b":2}', '{"a":1}}', '{"a":1}],[2'):
         broken = scratch("broken")
         spark.createDataFrame([(line,)], "value string").write.text(broken)
         with pytest.raises(Exception, match="not a JSON object"):
