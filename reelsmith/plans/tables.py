@@ -17,7 +17,7 @@ from reelsmith.functions import patterns as P
 from reelsmith.functions import text as TX
 from reelsmith.functions import variants as V
 from reelsmith.operators import clean, profile, records, reconcile
-from reelsmith.plans import etl, films, links, updates
+from reelsmith.plans import audience, etl, films, links, revenue, updates
 from reelsmith.sources import sinks
 from reelsmith.session import scratch_path
 from reelsmith.streaming import ratings as streams
@@ -714,6 +714,16 @@ def weekly_film_charts(spark: SparkSession, folder: str) -> DataFrame:
     return streams.weekly_charts(spark, root)
 
 
+def similar_films(spark: SparkSession, folder: str) -> DataFrame:
+    """For each film the ten films most liked by the same users, by their current ratings."""
+    return audience.similar_films(current_ratings(spark, folder), movies(spark, folder))
+
+
+def revenue_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """What each film probably earned, with estimates for films of known revenue to judge them by."""
+    return revenue.revenue_estimates(movies(spark, folder))
+
+
 def late_rating_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Per load, how many ratings are older than the newest row of all earlier loads, and by how many seconds.
 
