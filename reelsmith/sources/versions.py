@@ -13,9 +13,11 @@ versions stay until somebody removes them; readers ignore them.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT = "version long, tables map<string, array<string>>, marks map<string, string>"
@@ -78,8 +80,9 @@ class TableSet:
 
     def commit(self) -> int:
         """Let readers see the new version; returns its number."""
-        row = (self._next, self.tables, self.marks)
-        self.spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/{self._next}")
+        record = json.dumps({"version": self._next, "tables": self.tables, "marks": self.marks})
+        row = self.spark.range(0, 1, 1, 1).select(F.from_json(F.lit(record), COMMIT).alias("record")).select("record.*")
+        row.write.mode("errorifexists").parquet(f"{self.root}/commits/{self._next}")
         self.version, self._next = self._next, self._next + 1
         self._folder = f"{self._next}-{uuid.uuid4().hex[:12]}"
         return self.version
