@@ -26,6 +26,9 @@ BLOCK_WORDS = 1 << 20
 #: Counters that phrases are hashed to, 2 to this power, before they are counted exactly; one bit of each is broadcast.
 COUNTER_BITS = 27
 PAGE_BITS = 15
+PAGE_COUNTS = np.dtype([("gap", "<u2"), ("times", "<u4")])
+#: Phrases that a task hashes before it passes their counts on.
+HASHED_AT_ONCE = 1 << 22
 #: Phrases in one broadcast trie, and tries that a pass over the texts takes along.
 TRIE_PHRASES = 250_000
 TRIES_AT_ONCE = 4
@@ -100,30 +103,77 @@ def _alive(ids: np.ndarray, pages: list[Broadcast], words: int, bits: int) -> np
     return alive
 
 
+def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The codes and the word ids of each block."""
+    for batch in batches:
+        for block, size, ids in zip(batch["codes"], batch["size"], batch["ids"]):
+            yield unpack(block, size, "<i4"), np.frombuffer(ids, "<i8")
+
+
 def _over_blocks(blocks: DataFrame, schema: str, work: Callable[[np.ndarray, np.ndarray], dict]) -> DataFrame:
     """What ``work`` makes of the codes and the word ids of each block."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, size, ids in zip(batch["codes"], batch["size"], batch["ids"]):
-                yield pd.DataFrame(work(unpack(block, size, "<i4"), np.frombuffer(ids, "<i8")))
+        for codes, ids in _numbered(batches):
+            yield pd.DataFrame(work(codes, ids))
 
     return blocks.select("codes", "size", "ids").mapInPandas(run, schema)
 
 
+def _counter_pages(counters: list[np.ndarray]) -> pd.DataFrame:
+    """How often each counter occurs, packed by page: the gap from the counter before, and the times."""
+    counter, times = np.unique(np.concatenate(counters), return_counts=True)
+    page = counter >> PAGE_BITS
+    starts = np.flatnonzero(np.diff(page, prepend=-1))
+    counts = np.empty(len(counter), PAGE_COUNTS)
+    counts["gap"], counts["times"] = np.diff(counter, prepend=0), times
+    counts["gap"][starts] = counter[starts] & ((1 << PAGE_BITS) - 1)
+    parts = np.split(counts, starts[1:]) if len(starts) else []
+    return pd.DataFrame({"page": page[starts], "size": [len(part) for part in parts], "counts": [pack(part) for part in parts]})
+
+
 def frequent_counters(blocks: DataFrame, pages: list[Broadcast], words: int, least: int, bits: int) -> np.ndarray:
-    """One bit per counter: whether the runs of ``words`` words hashed to it occur ``least`` times in all."""
+    """One bit per counter: whether the runs of ``words`` words hashed to it occur ``least`` times in all.
+
+    Counts travel as packed pages of neighbouring counters, which take about a
+    quarter of the room of one row each.
+    """
 
-    def hashed(codes: np.ndarray, ids: np.ndarray) -> dict:
-        ids = ids[codes]
-        counter, times = np.unique(_counters(ids, words, bits)[_alive(ids, pages, words, bits)], return_counts=True)
-        return {"counter": counter, "times": times}
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for codes, ids in _numbered(batches):
+            ids = ids[codes]
+            held.append(_counters(ids, words, bits)[_alive(ids, pages, words, bits)])
+            size += len(held[-1])
+            if size >= HASHED_AT_ONCE:
+                yield _counter_pages(held)
+                held, size = [], 0
+        if size:
+            yield _counter_pages(held)
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add up the pages, which come in order, one at a time."""
+        page, total = None, np.zeros(1 << PAGE_BITS, np.int64)
+
+        def frequent() -> pd.DataFrame:
+            return pd.DataFrame({"page": [page], "held": [np.packbits(total >= least, bitorder="little").tobytes()]})
 
-    sums = _over_blocks(blocks, "counter int, times long", hashed).groupBy("counter").agg(F.sum("times").alias("times"))
-    frequent = sums.where(F.col("times") >= least).groupBy(F.shiftright("counter", PAGE_BITS).alias("page")).agg(
-        F.bitmap_construct_agg(F.col("counter").bitwiseAND((1 << PAGE_BITS) - 1).cast("long")).alias("held"))
+        for batch in batches:
+            for number, size, counts in zip(batch["page"], batch["size"], batch["counts"]):
+                if number != page:
+                    if page is not None:
+                        yield frequent()
+                    page = number
+                    total[:] = 0
+                part = unpack(counts, size, PAGE_COUNTS)
+                total[np.cumsum(part["gap"], dtype=np.int64)] += part["times"]
+        if page is not None:
+            yield frequent()
+
+    counts = blocks.select("codes", "size", "ids").mapInPandas(hashed, "page int, size int, counts binary")
+    sums = counts.repartition("page").sortWithinPartitions("page").mapInPandas(summed, "page int, held binary")
     table = np.zeros((1 << max(0, bits - PAGE_BITS), 1 << PAGE_BITS - 3), np.uint8)
-    for page, held in frequent.collect():
+    for page, held in sums.collect():
         table[page] = np.frombuffer(held, np.uint8)
     return table.ravel()
 
