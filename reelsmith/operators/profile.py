@@ -9,12 +9,14 @@ reach the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelsmith.functions import patterns as P
+from reelsmith.operators.ranks import with_positions
 
 
 def _q(c: str) -> Column:
@@ -87,17 +89,22 @@ def constant_columns(df: DataFrame) -> DataFrame:
 
 
 def pattern_coverage(
-    df: DataFrame, column: str, patterns: Mapping[str, str], ignore_case: bool = True
+    df: DataFrame, columns: Mapping[str, str], patterns: Mapping[str, str], ignore_case: bool = True
 ) -> DataFrame:
-    """One row: non-null ``values``, per pattern the values containing a match, and ``neither``."""
-    v = _q(column)
-    hits = {name: v.rlike(P.py(p, ignore_case)) for name, p in patterns.items()}
-    none = F.lit(True)
-    for h in hits.values():
-        none = none & ~h
-    aggs = [F.count(v).alias("values")] + [F.count_if(h).cast("bigint").alias(n) for n, h in hits.items()]
-    aggs.append(F.count_if(v.isNotNull() & none).cast("bigint").alias("neither"))
-    return df.agg(*aggs)
+    """Per ``field``: non-null ``values``, per pattern the values containing a match, and ``neither``.
+
+    ``columns`` maps fields to columns of ``df``, which is read once for all of them.
+    """
+    fields = []
+    for field, column in columns.items():
+        v = _q(column)
+        hits = {name: v.rlike(P.py(p, ignore_case)) for name, p in patterns.items()}
+        none = v.isNotNull()
+        for h in hits.values():
+            none = none & ~h
+        counts = {"values": v.isNotNull(), **hits, "neither": none}
+        fields.append(F.struct(F.lit(field).alias("field"), *[F.count_if(c).cast("bigint").alias(n) for n, c in counts.items()]))
+    return df.agg(F.array(*fields).alias("_fields")).select(F.inline("_fields"))
 
 
 def unmatched_rows(df: DataFrame, column: str, patterns: Sequence[str], ignore_case: bool = True) -> DataFrame:
@@ -220,9 +227,10 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def ordered_slice(df: DataFrame, order: str, head: int = 5, tail: int = 5, ranges: Sequence[tuple[int, int]] = ()) -> DataFrame:
     """Rows by 0-based position in ``order``: the first ``head``, the last ``tail`` and each [start, end).
 
-    Each part is a top-k (``orderBy().limit()``) job, so no task ever holds more
-    rows than the largest position asked for; positions come from the total
-    count.  A row selected by several parts appears once.
+    The first and last rows are top-k (``orderBy().limit()``) jobs.  The ranges,
+    however deep, come from positions counted over range partitions of the order
+    column alone, so no task sorts the whole table.  ``order`` holds no value
+    twice.  A row selected by several parts appears once.
     """
     total = df.count()
     o = F.col(order)
@@ -236,9 +244,10 @@ def ordered_slice(df: DataFrame, order: str, head: int = 5, tail: int = 5, range
         parts.append(numbered(df.orderBy(o.asc()).limit(head), True, 0, 1))
     if tail:
         parts.append(numbered(df.orderBy(o.desc()).limit(tail), False, total - 1, -1))
-    for start, end in ranges:
-        if start < total:
-            parts.append(numbered(df.orderBy(o.asc()).offset(start).limit(end - start), True, start, 1))
+    inside = [F.col("position").between(start, end - 1) for start, end in ranges if start < total]
+    if inside:
+        places = with_positions(df.select(order), order).where(reduce(Column.__or__, inside))
+        parts.append(df.join(places, order).select(*df.columns, "position"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

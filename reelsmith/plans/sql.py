@@ -310,3 +310,11 @@ FROM (
 ) l
 GROUP BY load_id
 """
+
+# Exact deciles, and the highest 1%, of the popularity of non-adult films.
+POPULARITY_QUANTILES = """
+WITH found AS (
+    SELECT quantile_cont(popularity::DOUBLE, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 0.99]) AS held
+    FROM film_catalog WHERE adult = 'False')
+SELECT unnest([0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 0.99])::DOUBLE AS share, unnest(held) AS value FROM found
+"""

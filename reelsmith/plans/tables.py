@@ -16,8 +16,8 @@ from reelsmith.functions import casts as C
 from reelsmith.functions import patterns as P
 from reelsmith.functions import text as TX
 from reelsmith.functions import variants as V
-from reelsmith.operators import clean, profile, records, reconcile
-from reelsmith.plans import audience, etl, films, links, revenue, updates
+from reelsmith.operators import clean, profile, ranks, records, reconcile
+from reelsmith.plans import audience, etl, films, links, recommend, revenue, updates
 from reelsmith.sources import sinks
 from reelsmith.session import scratch_path
 from reelsmith.streaming import ratings as streams
@@ -186,13 +186,8 @@ def normalize_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 def pattern_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many box office and budget texts each money pattern matches."""
-    t = _texts(spark, folder)
-    pats = {"scaled": P.MONEY_SCALED, "grouped": P.MONEY_GROUPED}
-    parts = [
-        profile.pattern_coverage(t, col, pats).select(F.lit(field).alias("field"), "values", "scaled", "grouped", "neither")
-        for field, col in (("box_office", "box_office_text"), ("budget", "budget_text"))
-    ]
-    return parts[0].unionByName(parts[1])
+    fields = {"box_office": "box_office_text", "budget": "budget_text"}
+    return profile.pattern_coverage(_texts(spark, folder), fields, {"scaled": P.MONEY_SCALED, "grouped": P.MONEY_GROUPED})
 
 
 def unmatched_pattern_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -719,6 +714,23 @@ def similar_films(spark: SparkSession, folder: str) -> DataFrame:
     return audience.similar_films(current_ratings(spark, folder), movies(spark, folder))
 
 
+def film_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each user the ten films they haven't rated and would probably rate highest.
+
+    Ratings held out of a first training are written to a table below the shared
+    folder, with their predictions, to judge them by.
+    """
+    ratings = recommend.numbered(current_ratings(spark, folder)).checkpoint()
+    sinks.table_create(recommend.held_out_predictions(ratings), scratch_path(spark, "held_out_ratings"))
+    return recommend.recommend(ratings, movies(spark, folder))
+
+
+def popularity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact deciles, and the highest 1%, of the clean catalog's popularity."""
+    shares = [tenth / 10 for tenth in range(11)] + [0.99]
+    return ranks.exact_quantiles(films.clean_catalog(_catalog(spark, folder)), "popularity", shares)
+
+
 def revenue_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """What each film probably earned, with estimates for films of known revenue to judge them by."""
     return revenue.revenue_estimates(movies(spark, folder))
