@@ -121,6 +121,9 @@ def close_pairs(index: DataFrame, max_bits: int) -> DataFrame:
     equality join meets a pair under several keys; it is kept only under the
     first segment that differs by at most one bit, and there with the wildcard
     on that bit (on the lowest bit if the segments are equal).
+
+    The hint keeps Spark from broadcasting the index: it takes the 64 rows of a
+    fingerprint for one, and would gather gigabytes in the driver.
     """
     diff = "(x.fingerprint ^ y.fingerprint)"
     first = []
@@ -130,7 +133,7 @@ def close_pairs(index: DataFrame, max_bits: int) -> DataFrame:
         first.append(
             f"(x.bit >= {CUTS[s]} AND x.bit < {CUTS[s + 1]}{earlier} AND "
             f"({here} = shiftleft(1L, x.bit) OR ({here} = 0 AND x.bit = {CUTS[s]})))")
-    return index.alias("x").join(
+    return index.alias("x").hint("merge").join(
         index.alias("y"),
         F.expr(f"x.bit = y.bit AND x.rest = y.rest AND x.fingerprint < y.fingerprint "
                f"AND bit_count{diff} <= {max_bits} AND ({' OR '.join(first)})"),

@@ -207,3 +207,9 @@ def test_the_jobs_read_whole_tables(spark, sf001):
     total = len(documents(spark, sf001))
     for job in (queries.near_duplicate_groups, queries.exact_duplicate_groups, queries.repeated_passages):
         assert job(spark, sf001).count() == total
+
+
+def test_the_index_of_fingerprints_is_never_broadcast(spark):
+    prints = spark.createDataFrame([(n, n * n) for n in range(50)], "node long, fingerprint long")
+    plan = simhash.close_pairs(simhash.segment_keys(prints), 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
