@@ -213,3 +213,10 @@ def test_the_index_of_fingerprints_is_never_broadcast(spark):
     prints = spark.createDataFrame([(n, n * n) for n in range(50)], "node long, fingerprint long")
     plan = simhash.close_pairs(simhash.segment_keys(prints), 4)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_few_documents_are_searched_without_broadcasting_their_index(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(simhash, "connected_components", lambda links: searched.append(links) or connected_components(links))
+    simhash.near_duplicates(frame(spark, awkward_documents()))
+    assert "Broadcast" not in searched[0]._jdf.queryExecution().executedPlan().toString()
