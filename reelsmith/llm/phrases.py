@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
-from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -25,13 +24,15 @@ SPLITS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
 BLOCK_WORDS = 1 << 20
 #: Counters that phrases are hashed to, 2 to this power, before they are counted exactly; one bit of each is broadcast.
 COUNTER_BITS = 27
+#: Words from which twice as many counters are taken, and how often they are doubled at most.
+MANY_WORDS = 1 << 28
+MOST_DOUBLINGS = 2
 PAGE_BITS = 15
 PAGE_COUNTS = np.dtype([("gap", "<u2"), ("times", "<u4")])
 #: Phrases that a task hashes before it passes their counts on.
 HASHED_AT_ONCE = 1 << 22
-#: Phrases in one broadcast trie, and tries that a pass over the texts takes along.
+#: Phrases in one trie.
 TRIE_PHRASES = 250_000
-TRIES_AT_ONCE = 4
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
@@ -185,11 +186,12 @@ def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3) -> tuple[D
     language.  Phrases lie within a piece of a text; overlaps count.
 
     Texts are numbered once.  A phrase can only be frequent if its parts are, so
-    the lengths are taken in turn: runs of frequent parts are hashed to a fixed
-    number of counters, whose sums no phrase can exceed.  Those that pass are
-    candidates.  They are dealt to tries of bounded size, each is broadcast, and
-    a pass over the texts counts its phrases exactly.  Where the counters fill up,
-    more candidates pass and more tries are needed, but no phrase is lost.
+    the lengths are taken in turn: runs of frequent parts are hashed to
+    counters, whose sums no phrase can exceed.  Those that pass are candidates.
+    Each block of texts counts its own exactly, with tries of bounded size, and
+    the counts are added up.  So the texts are passed over equally often however
+    many phrases there are.  Where the counters fill up, more rare phrases are
+    counted, but none is lost.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "word-blocks")
@@ -220,45 +222,27 @@ def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3) -> tuple[D
     blocks = spark.read.parquet(path)
 
     pages: list[Broadcast] = []
-    bits = COUNTER_BITS
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    bits = COUNTER_BITS + min((total // MANY_WORDS).bit_length(), MOST_DOUBLINGS)
     for length in range(2, longest + 1):
         pages.append(spark.sparkContext.broadcast(frequent_counters(blocks, pages, length, least, bits)))
     columns = [f"w{k}" for k in range(longest)]
-    schema = ", ".join(f"{name} long" for name in columns)
 
-    def candidates(codes: np.ndarray, ids: np.ndarray) -> dict:
-        numbered, rows = ids[codes], []
+    def occurrences(codes: np.ndarray, ids: np.ndarray) -> dict:
+        numbered, found = ids[codes], []
         for length in range(2, longest + 1):
             at = _sequences(codes, _alive(numbered, pages, length, bits), length)
-            rows.append(np.column_stack([numbered[at + k] if k < length else np.full(len(at), NONE) for k in range(longest)]))
-        return dict(zip(columns, np.concatenate(rows).T))
+            found.append(np.column_stack([numbered[at + k] if k < length else np.full(len(at), NONE) for k in range(longest)]))
+        found = np.concatenate(found)
+        times = [build(found[at : at + TRIE_PHRASES]).count(codes, ids) for at in range(0, len(found), TRIE_PHRASES)]
+        return dict(zip([*columns, "n"], [*found.T, np.concatenate([np.zeros(0, np.int64), *times])]))
 
-    path = scratch_path(spark, "candidates")
-    _over_blocks(blocks, schema, candidates).distinct().write.parquet(path)
-    found = spark.read.parquet(path)
-    shards = ceil(found.count() / TRIE_PHRASES)
     counted = scratch_path(spark, "phrases")
-    singles = words.where("id IS NOT NULL").select(F.array("id").alias("ids"), "n")
-    singles.write.parquet(counted)
-    for start in range(0, shards, TRIES_AT_ONCE):
-        tries = []
-        for shard in range(start, min(start + TRIES_AT_ONCE, shards)):
-            own = found.where(F.pmod(F.xxhash64(*columns), F.lit(shards)) == shard).toPandas()
-            tries.append(spark.sparkContext.broadcast(build(own[columns].to_numpy(np.int64))))
-
-        def occurrences(codes: np.ndarray, ids: np.ndarray) -> dict:
-            rows = []
-            for trie in tries:
-                times = trie.value.count(codes, ids)
-                seen = np.flatnonzero(times)
-                rows.append(np.column_stack([trie.value.phrases[seen], times[seen]]))
-            return dict(zip([*columns, "n"], np.concatenate(rows).T))
-
-        sums = _over_blocks(blocks, f"{schema}, n long", occurrences).groupBy(*columns).agg(F.sum("n").alias("n"))
-        sums.where(F.col("n") >= least).select(
-            F.filter(F.array(*columns), lambda word: word != NONE).alias("ids"), "n").write.mode("append").parquet(counted)
-        for trie in tries:
-            trie.destroy()
+    words.where("id IS NOT NULL").select(F.array("id").alias("ids"), "n").write.parquet(counted)
+    schema = ", ".join(f"{name} long" for name in [*columns, "n"])
+    sums = _over_blocks(blocks, schema, occurrences).groupBy(*columns).agg(F.sum("n").alias("n"))
+    sums.where(F.col("n") >= least).select(
+        F.filter(F.array(*columns), lambda word: word != NONE).alias("ids"), "n").write.mode("append").parquet(counted)
     return words, spark.read.parquet(counted)
 
 

@@ -96,3 +96,13 @@ def test_words_apart_by_case_and_script(spark):
     docs = [(i, "ÀB ab c Ab. x", "en", "a", 1) for i in range(10)]
     found = [row.phrase for row in phrases.collocations(frame(spark, docs)).collect()]
     assert found == ["Àb ab c ab"]
+
+
+def test_texts_are_passed_over_equally_often_however_many_phrases(spark, monkeypatch):
+    passes = []
+    over_blocks = phrases._over_blocks
+    monkeypatch.setattr(phrases, "_over_blocks", lambda *given: passes.append(1) or over_blocks(*given))
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", 20)
+    docs = made_up()
+    assert sorted(tuple(row) for row in phrases.collocations(frame(spark, docs)).collect()) == sorted(brute_force(docs, 2000))
+    assert len(passes) == 1
