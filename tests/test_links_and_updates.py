@@ -2,6 +2,7 @@
 
 import ast
 import datetime as dt
+import os
 import re
 from collections import defaultdict
 
@@ -203,6 +204,14 @@ def test_ratings_go_on_after_stops_and_folders_are_merged(spark, scratch, odd, m
     assert_same(rows_of(df), expected_rows(latest(M.load(odd, "rating_arrivals")), df.columns), "resumed")
 
 
+@pytest.mark.parametrize("maintain", [R.maintain_current_ratings, R.maintain_weekly_raters])
+def test_no_state_is_kept_for_each_rating(spark, scratch, odd, maintain):
+    source, root = scratch("in"), scratch("ratings")
+    spark.read.parquet(f"{odd}/rating_arrivals.parquet").select("userId", "movieId", "rating", "timestamp").write.parquet(source)
+    maintain(R.rating_files(spark, source, "parquet"), root, f"{root}/checkpoint")
+    assert {"offsets", "commits"} <= set(os.listdir(f"{root}/checkpoint")) and "state" not in os.listdir(f"{root}/checkpoint")
+
+
 def test_movies_constant_columns(spark, folder):
     records = dict(M.records(folder))
     rows = [{**c, **{"year": records[w["ord"]].get("year"), "Release date": M.as_list(M.canonical(records[w["ord"]]).get("Release date", M.ABSENT))}}
