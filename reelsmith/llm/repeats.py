@@ -21,6 +21,9 @@ CHECK_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Names a node of the suffix tree by 96 bits: trillions of different windows stay apart.
 NODE = np.dtype([("path", "<u8"), ("check", "<u4")])
 PLACES = "docs binary, starts binary, places long"
+#: Bits that the ids of documents with repeats are hashed to, and how many of them travel in one row.
+MARKS = 1 << 26
+PAGE_BITS = 15
 
 
 def _suffixes(text: str | None, depth: int) -> np.ndarray:
@@ -150,6 +153,20 @@ def repeated_spans(docs: DataFrame, depth: int = 20) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _may_repeat(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs`` with ``repeats``, which is true for all documents in ``spans`` and false for nearly all others.
+
+    Only the marks are broadcast, 8 MB at most.  Where they fill up, it is true
+    for more of the others.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MARKS))
+    page, place = F.shiftright(slot, PAGE_BITS), slot % (1 << PAGE_BITS)
+    marks = spans.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    held = F.conv(F.hex(F.substring("marks", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    repeats = F.coalesce(F.getbit(held, (place % 8).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(marks), page == F.col("page"), "left").select(*docs.columns, repeats.alias("repeats"))
+
+
 def remove_repeats(docs: DataFrame, depth: int = 20) -> DataFrame:
     """``(doc_id, text, n_words, n_removed)`` for every row of ``docs(doc_id, text, ...)``.
 
@@ -163,8 +180,13 @@ def remove_repeats(docs: DataFrame, depth: int = 20) -> DataFrame:
     neither lose words nor take part in the comparison.  Null and empty texts
     come out empty; an empty table gives an empty result.
     """
+    spans = repeated_spans(docs, depth)
+    texts = _may_repeat(docs.select("doc_id", "text"), spans)
     # The spans grow with the corpus: never broadcast them, and don't sort texts to join them.
-    spans = repeated_spans(docs, depth).withColumnRenamed("doc_id", "span_id").hint("shuffle_hash")
+    spans = spans.withColumnRenamed("doc_id", "span_id").hint("shuffle_hash")
+    cuts = texts.where("repeats").join(spans, F.col("doc_id") == F.col("span_id"), "left").select("doc_id", "text", "starts", "ends")
+    # Other texts stay where they are read: shuffling them would cost as much disk as the corpus takes.
+    whole = texts.where("NOT repeats").select("doc_id", "text", *(F.lit(None).cast("array<int>").alias(name) for name in ("starts", "ends")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -180,5 +202,5 @@ def remove_repeats(docs: DataFrame, depth: int = 20) -> DataFrame:
             yield batch.assign(text=texts, n_words=words_in, n_removed=removed)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("span_id"), "left").select(
-        "doc_id", "text", "starts", "ends").mapInPandas(cut, f"doc_id {kind}, text string, n_words long, n_removed long")
+    return cuts.unionByName(whole).mapInPandas(
+        cut, f"doc_id {kind}, text string, n_words long, n_removed long")

@@ -173,6 +173,18 @@ def test_rows_without_id_or_with_a_repeated_one(spark):
     assert {(r.doc_id, r.component_id) for r in simhash.near_duplicates(twice).collect()} == {(3, 3), (None, 3)}
 
 
+def test_only_texts_with_repeats_are_shuffled(spark, monkeypatch):
+    passage = prose(70, 30)
+    docs = frame(spark, [(i, f"{prose(100 + i, 40)} {passage if i % 50 == 0 else ''}", "en", "a", 1) for i in range(400)])
+    spans = repeats.repeated_spans(docs)
+    marked = {row.doc_id for row in repeats._may_repeat(docs.select("doc_id", "text"), spans).where("repeats").collect()}
+    assert marked == {row.doc_id for row in spans.collect()} == set(range(50, 400, 50))
+    expected = sorted(repeats.remove_repeats(docs).collect())
+    monkeypatch.setattr(repeats, "MARKS", 2)  # every document may have repeats
+    assert sorted(repeats.remove_repeats(docs).collect()) == expected
+    assert {row.doc_id for row in expected if row.n_removed == 30} == set(range(50, 400, 50))
+
+
 @pytest.mark.parametrize("job", [exact.exact_duplicates, simhash.near_duplicates, repeats.remove_repeats])
 def test_empty_tables_and_extra_columns(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
