@@ -8,6 +8,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ MOST_DOUBLINGS = 2
 PAGE_BITS = 15
 PAGE_COUNTS = np.dtype([("gap", "<u2"), ("times", "<u4")])
 #: Phrases that a task hashes before it passes their counts on.
-HASHED_AT_ONCE = 1 << 22
+HASHED_AT_ONCE = 1 << 21
 #: Phrases in one trie.
 TRIE_PHRASES = 250_000
 
@@ -86,7 +87,7 @@ def _counters(ids: np.ndarray, words: int, bits: int) -> np.ndarray:
     for k in range(words):
         mixed = (mixed ^ ids[k : k + len(mixed)].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
+    return (mixed >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def _alive(ids: np.ndarray, pages: list[Broadcast], words: int, bits: int) -> np.ndarray:
@@ -104,24 +105,24 @@ def _alive(ids: np.ndarray, pages: list[Broadcast], words: int, bits: int) -> np
     return alive
 
 
-def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The codes and the word ids of each block."""
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The codes and the word ids of each block, taken from its batch one at a time: a batch holds many megabytes."""
     for batch in batches:
         for block, size, ids in zip(batch["codes"], batch["size"], batch["ids"]):
-            yield unpack(block, size, "<i4"), np.frombuffer(ids, "<i8")
+            yield unpack(block.as_buffer(), size.as_py(), "<i4"), np.frombuffer(ids.as_buffer(), "<i8")
 
 
 def _over_blocks(blocks: DataFrame, schema: str, work: Callable[[np.ndarray, np.ndarray], dict]) -> DataFrame:
     """What ``work`` makes of the codes and the word ids of each block."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, ids in _numbered(batches):
-            yield pd.DataFrame(work(codes, ids))
+            yield pa.RecordBatch.from_pydict(work(codes, ids))
 
-    return blocks.select("codes", "size", "ids").mapInPandas(run, schema)
+    return blocks.select("codes", "size", "ids").mapInArrow(run, schema)
 
 
-def _counter_pages(counters: list[np.ndarray]) -> pd.DataFrame:
+def _counter_pages(counters: list[np.ndarray]) -> pa.RecordBatch:
     """How often each counter occurs, packed by page: the gap from the counter before, and the times."""
     counter, times = np.unique(np.concatenate(counters), return_counts=True)
     page = counter >> PAGE_BITS
@@ -130,7 +131,9 @@ def _counter_pages(counters: list[np.ndarray]) -> pd.DataFrame:
     counts["gap"], counts["times"] = np.diff(counter, prepend=0), times
     counts["gap"][starts] = counter[starts] & ((1 << PAGE_BITS) - 1)
     parts = np.split(counts, starts[1:]) if len(starts) else []
-    return pd.DataFrame({"page": page[starts], "size": [len(part) for part in parts], "counts": [pack(part) for part in parts]})
+    return pa.RecordBatch.from_arrays([
+        pa.array(page[starts], pa.int32()), pa.array(map(len, parts), pa.int32()), pa.array(map(pack, parts), pa.binary()),
+    ], ["page", "size", "counts"])
 
 
 def frequent_counters(blocks: DataFrame, pages: list[Broadcast], words: int, least: int, bits: int) -> np.ndarray:
@@ -140,7 +143,7 @@ def frequent_counters(blocks: DataFrame, pages: list[Broadcast], words: int, lea
     quarter of the room of one row each.
     """
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for codes, ids in _numbered(batches):
             ids = ids[codes]
@@ -171,7 +174,7 @@ def frequent_counters(blocks: DataFrame, pages: list[Broadcast], words: int, lea
         if page is not None:
             yield frequent()
 
-    counts = blocks.select("codes", "size", "ids").mapInPandas(hashed, "page int, size int, counts binary")
+    counts = blocks.select("codes", "size", "ids").mapInArrow(hashed, "page int, size int, counts binary")
     sums = counts.repartition("page").sortWithinPartitions("page").mapInPandas(summed, "page int, held binary")
     table = np.zeros((1 << max(0, bits - PAGE_BITS), 1 << PAGE_BITS - 3), np.uint8)
     for page, held in sums.collect():

@@ -1,13 +1,16 @@
 """Phrases against brute force, and tries against counting by hand."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up import awkward_documents, frame
 
 from reelsmith.llm import phrases, tries
+from reelsmith.llm.blocks import pack
 
 
 def brute_force(docs, top, least=10, longest=3):
@@ -106,3 +109,15 @@ def test_texts_are_passed_over_equally_often_however_many_phrases(spark, monkeyp
     docs = made_up()
     assert sorted(tuple(row) for row in phrases.collocations(frame(spark, docs)).collect()) == sorted(brute_force(docs, 2000))
     assert len(passes) == 1
+
+
+def test_blocks_of_a_batch_are_unpacked_one_at_a_time():
+    draw = np.random.default_rng(0)
+    ids = [draw.integers(0, 1 << 60, 100_000) for _ in range(20)]
+    batch = pa.RecordBatch.from_pydict({"codes": [pack(np.arange(9, dtype="<i4"))] * 20, "size": [9] * 20, "ids": [x.tobytes() for x in ids]})
+    tracemalloc.start()
+    for wanted, (codes, found) in zip(ids, phrases._numbered([batch]), strict=True):
+        assert codes.tolist() == list(range(9)) and (found == wanted).all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * ids[0].nbytes
