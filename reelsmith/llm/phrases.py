@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.llm.blocks import pack, unpack
 from reelsmith.llm.tries import NONE, build
-from reelsmith.session import scratch_path
+from reelsmith.session import python_batches, scratch_path
 
 UNKNOWN = "und"
 #: A byte that no UTF-8 text holds, for the end of a piece, and what text bytes become before they are split.
@@ -23,6 +23,8 @@ END = b"\xff"
 SPLITS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", END * 10 + b" ")
 #: Words of a language that are kept, and looked at, together.
 BLOCK_WORDS = 1 << 20
+#: What a task takes of texts or blocks at a time; a block has about two million bytes.
+BATCH_BYTES = 1 << 22
 #: Counters that phrases are hashed to, 2 to this power, before they are counted exactly; one bit of each is broadcast.
 COUNTER_BITS = 27
 #: Words from which twice as many counters are taken, and how often they are doubled at most.
@@ -273,7 +275,8 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 10, longest: int
     A null ``lang`` is ``und``; null and empty texts hold no word; repeated rows
     count each time; an empty table gives an empty result.
     """
-    words, counts = phrase_counts(docs, least, longest)
+    with python_batches(docs.sparkSession, BATCH_BYTES):
+        words, counts = phrase_counts(docs, least, longest)
     phrases = counts.where(F.size("ids") > 1)
     longer = _parts(phrases, 2).groupBy(F.col("part").alias("ids")).agg(F.max("n").alias("within"))
     kept = phrases.join(longer, "ids", "left").where(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +62,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def python_batches(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Hand Python workers about ``most_bytes`` at a time, but at least a row, in the jobs that run inside.
+
+    For tables with rows of a megabyte or more: a worker holds a whole batch, and so does the executor that sends it.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

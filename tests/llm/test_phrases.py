@@ -121,3 +121,18 @@ def test_blocks_of_a_batch_are_unpacked_one_at_a_time():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 4 * ids[0].nbytes
+
+
+def test_python_workers_take_a_few_megabytes_at_a_time(spark, monkeypatch):
+    sizes = []
+
+    def largest_batch():
+        rows = spark.range(0, 20, 1, 1).selectExpr("repeat(cast(id % 10 AS string), 1 << 20) AS text")
+        taken = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"rows": [len(batch)]}) for batch in batches), "rows long")
+        return max(row.rows for row in taken.collect())
+
+    count = phrases.phrase_counts
+    monkeypatch.setattr(phrases, "phrase_counts", lambda *given: sizes.append(largest_batch()) or count(*given))
+    before = largest_batch()
+    phrases.collocations(frame(spark, made_up()))
+    assert sizes[0] <= 5 < before == largest_batch()
