@@ -131,8 +131,8 @@ def test_python_workers_take_a_few_megabytes_at_a_time(spark, monkeypatch):
         taken = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"rows": [len(batch)]}) for batch in batches), "rows long")
         return max(row.rows for row in taken.collect())
 
-    count = phrases.phrase_counts
-    monkeypatch.setattr(phrases, "phrase_counts", lambda *given: sizes.append(largest_batch()) or count(*given))
+    blocks = phrases.word_blocks
+    monkeypatch.setattr(phrases, "word_blocks", lambda docs: sizes.append(largest_batch()) or blocks(docs))
     before = largest_batch()
     phrases.collocations(frame(spark, made_up()))
     assert sizes[0] <= 5 < before == largest_batch()
