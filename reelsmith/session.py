@@ -64,16 +64,24 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: As a limit of bytes this means none; rows are then not measured one by one, which takes longer than sending short ones.
+ANY_SIZE = 2**31 - 1
+
+
 @contextmanager
-def python_batches(spark: SparkSession, most_bytes: int) -> Iterator[None]:
-    """Hand Python workers about ``most_bytes`` at a time, but at least a row, in the jobs that run inside.
+def python_batches(spark: SparkSession, most_bytes: int = ANY_SIZE, most_rows: int | None = None) -> Iterator[None]:
+    """Hand Python workers about ``most_bytes`` or ``most_rows`` at a time, but at least a row, in the jobs that run inside.
 
     For tables with rows of a megabyte or more: a worker holds a whole batch, and so does the executor that sends it.
     """
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, most_bytes)
+    limits = {"spark.sql.execution.arrow.maxBytesPerBatch": most_bytes}
+    if most_rows is not None:
+        limits["spark.sql.execution.arrow.maxRecordsPerBatch"] = most_rows
+    before = {name: spark.conf.get(name) for name in limits}
+    for name, limit in limits.items():
+        spark.conf.set(name, limit)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, limit in before.items():
+            spark.conf.set(name, limit)

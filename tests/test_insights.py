@@ -6,6 +6,7 @@ from itertools import combinations
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ import film_model as M
 from compare import assert_same, expected_rows, rows_of
 from conftest import data_dir
 from reelsmith.plans import audience, revenue, tables
+from reelsmith.session import staged
 
 MOVIES = ("kaggle_id long, revenue double, budget double, runtime double, vote_count long, popularity double, vote_average double, "
           "release_date date")
@@ -48,6 +50,37 @@ def test_similar_films(spark, odd, monkeypatch):
     assert_same(rows_of(df), expected_rows(want, df.columns), "similar_films")
 
 
+def test_pairs_are_counted_alike_for_all_kinds_of_users():
+    """Users who like few, many and most films of two shelves are counted in different ways."""
+    draw = np.random.default_rng(0)
+    liked = draw.random((60, 2, 400)) < np.repeat([0.005, 0.05, 0.6], 20)[:, None, None]
+    sides = [pa.array([np.flatnonzero(row).astype(np.int16) for row in liked[:, side]], pa.list_(pa.int16())) for side in (0, 1)]
+    common = np.zeros((400, 400), np.int32)
+    audience.count_pairs(common, *sides)
+    assert (common == liked[:, 0].T.astype(int) @ liked[:, 1].astype(int)).all()
+    ids, likers = np.arange(400) * 3, np.full(400, 60)
+    found = [tuple(row.values()) for batch in audience.nearest(common, (ids, likers), (ids + 1, likers), 10) for row in batch.to_pylist()]
+    want = [(ids[a], ids[b] + 1, common[a, b], common[a, b] / (120 - common[a, b]))
+            for a in range(400) for b in sorted(range(400), key=lambda b: (-common[a, b], b))[:10]]
+    assert found == want
+
+
+def test_similar_films_never_shuffle_single_pairs(spark, monkeypatch):
+    """Three users who like all of 300 films make 134,550 pairs; only the nearest ten of each film leave a task."""
+    written = {}
+
+    def counted(df, name):
+        table = staged(df, name)
+        written[name] = table.count()
+        return table
+
+    monkeypatch.setattr(audience, "staged", counted)
+    ratings = spark.range(900).selectExpr("id % 3 AS userId", "id DIV 3 AS movieId", "5D AS rating")
+    rows = audience.similar_films(ratings, ratings.selectExpr("movieId AS kaggle_id")).collect()
+    assert len(rows) == 3000 and max(written.values()) <= 3000
+    assert {(r.similar_id, r.rank) for r in rows if r.kaggle_id == 299} == {(i, i + 1) for i in range(10)}
+
+
 def test_estimates_beat_the_median(spark):
     folder = data_dir("sf0.1")
     movies = tables.movies(spark, folder).checkpoint()
